@@ -53,7 +53,11 @@ def running_totals(
     rng = agg.groupBy(*keys).agg(
         F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi")
     )
-    agg = join_small(agg, rng, keys, "inner") if keys else agg.crossJoin(F.broadcast(rng))
+    if keys:
+        agg = join_small(agg, rng, keys, "inner")
+    else:
+        lo, hi = rng.first()
+        agg = agg.withColumn("_lo", F.lit(lo)).withColumn("_hi", F.lit(hi))
     span = F.col("_hi") - F.col("_lo")
     pos = F.when(span > 0, (F.col(order_col) - F.col("_lo")) / span).otherwise(F.lit(0.0))
     b = F.least(F.floor(pos * buckets).cast("int"), F.lit(buckets - 1))

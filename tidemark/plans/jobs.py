@@ -521,3 +521,111 @@ def importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = boruta(train, cols, "survived", "passenger_id").select(
         "feature", F.col("rank").alias("boruta_rank"), F.col("keep").alias("boruta_keep"))
     return mi.join(lasso, "feature", "full").join(ranks, "feature", "full").orderBy(F.col("mi").desc(), "feature")
+
+
+# --- neighbour imputation, resampling and the composed recipes ---------------------
+
+
+def _deck_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split manifest with deck from the cabin and age and fare filled as the
+    per-split imputers fill them (leftovers from training medians)."""
+    df = base.split_manifest(spark, data_dir)
+    df = base.impute_age_fare(df)
+    df = MedianImputer(["age", "fare"], "train").fit(df).transform(df)
+    return extract_prefix(df, "cabin", "deck")
+
+
+def impute_deck_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing deck from the 5 nearest training passengers with a known deck."""
+    from tidemark.operators.impute_knn import KNNCategoryImputer
+    df = _deck_frame(spark, data_dir).select("passenger_id", "split", "pclass", "fare", "age", "deck")
+    model = KNNCategoryImputer("deck", ["pclass", "fare", "age"]).fit(df)
+    return model.transform(df).select("passenger_id", "split", "deck")
+
+
+def impute_deck_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deck imputation with a single grid round: neighbours are searched
+    only in the cells around each query, so a far neighbour may be missed."""
+    from tidemark.operators.impute_knn import KNNCategoryImputer
+    df = _deck_frame(spark, data_dir).select("passenger_id", "split", "pclass", "fare", "age", "deck")
+    model = KNNCategoryImputer("deck", ["pclass", "fare", "age"]).fit(df)
+    return model.transform(df, approximate=True).select("passenger_id", "split", "deck")
+
+
+def impute_deck_cluster_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing deck from the most common deck of the row's k-means cluster."""
+    from tidemark.operators.impute_knn import ClusterModeImputer
+    df = _deck_frame(spark, data_dir).select("passenger_id", "split", "pclass", "fare", "age", "deck")
+    return ClusterModeImputer("deck", ["pclass", "fare", "age"], k=4).fit_transform(df).select(
+        "passenger_id", "split", "deck")
+
+
+def remaining_nulls_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs left per split and column after the staged imputations."""
+    from tidemark.operators.impute_knn import KNNCategoryImputer
+    from tidemark.plans import staged
+    df = staged._split(staged.derive(base.manifest(spark, data_dir)))
+    x = staged.impute_per_split(df)
+    x = KNNCategoryImputer("deck", list(staged.DECK_FEATURES)).fit(x).transform(x)
+    cols = ["survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked", "home_dest", "title",
+            "ticket_count", "deck"]
+    counts = x.groupBy("split").agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in cols])
+    structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing")) for c in cols]
+    return counts.select("split", F.explode(F.array(*structs)).alias("_s")).select("split", "_s.*")
+
+
+def _adasyn_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidemark.operators.resample import adasyn
+    train = base.split_manifest(spark, data_dir).filter(F.col("split") == "train")
+    train = MedianImputer(["age", "fare"], "all").fit(train).transform(train)
+    cols = list(NUMERIC_FEATURES)
+    train = train.select("passenger_id", "survived", *[F.col(c).cast("double").alias(c) for c in cols])
+    return adasyn(train, cols, "survived", "passenger_id", 5, base.SEED)
+
+
+def adasyn_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows plus ADASYN children of the minority class."""
+    return _adasyn_train(spark, data_dir).select(
+        "row_id", "parent_id", "is_synthetic", "survived", *NUMERIC_FEATURES)
+
+
+def resample_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class counts and shares of training rows before and after ADASYN."""
+    from tidemark.operators.resample import resample_report as _rr
+    return _rr(_adasyn_train(spark, data_dir), "survived")
+
+
+def staged_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight-stage recipe; validation and test rows, accuracy, ROC AUC."""
+    from tidemark.plans import staged
+    result, _ = staged.run(spark, data_dir)
+    return result
+
+
+def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All-numeric prepared rows of every split, written partitioned by split
+    and read back."""
+    from tidemark.plans import staged
+    from tidemark.session import checkpoint_dir
+    from tidemark.sources.sinks import write_table
+    x, prep = staged.prepared(spark, data_dir)
+    out = x.select("passenger_id", "split", "survived", *prep.feature_cols)
+    target = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/prepared_features"
+    write_table(out, target, partition_by=["split"])
+    return spark.read.parquet(target).select(*out.columns)
+
+
+def score_pending(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every pending passenger scored by the staged model, with training
+    parameters only; the scores are written to a table and read back."""
+    from tidemark.plans import staged
+    from tidemark.session import checkpoint_dir
+    from tidemark.sources.sinks import write_table
+    _, state = staged.run(spark, data_dir)
+    prep, fit = state["prep"], state["fit"]
+    new = prep.prepare_new(base.pending(spark, data_dir))
+    scored = fit.score(new.select("passenger_id", *prep.feature_cols), prob="probability", pred="predicted")
+    out = scored.select("passenger_id", "probability", F.col("predicted").cast("int"))
+    target = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/pending_scores"
+    write_table(out, target)
+    return spark.read.parquet(target)
