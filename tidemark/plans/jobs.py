@@ -629,3 +629,41 @@ def score_pending(spark: SparkSession, data_dir: str, out_dir: str | None = None
     target = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/pending_scores"
     write_table(out, target)
     return spark.read.parquet(target)
+
+
+def select_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven hand-picked features of the notebook recipe, every split."""
+    from tidemark.plans import notebook
+    x, _ = notebook.prepared(spark, data_dir)
+    return notebook.select_model_features(x)
+
+
+def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold accuracy of 24 logistic candidates on the nine encoded
+    features after ADASYN; synthetic rows follow their parent's fold."""
+    from tidemark.operators.resample import adasyn
+    from tidemark.operators.train import grid_search as _gs
+    from tidemark.plans import notebook
+    df = base.split_manifest(spark, data_dir)
+    df = base.impute_age_fare(df)
+    df = MedianImputer(["age", "fare"], "train").fit(df).transform(df)
+    raw = df.select("passenger_id", *[F.col(c).cast("double").alias(f"_raw_{c}") for c in NUMERIC_FEATURES])
+    nine = base.nine_features(base.split_manifest(spark, data_dir)).join(raw, "passenger_id")
+    train = nine.filter(F.col("split") == "train")
+    balanced = adasyn(train, [f"_raw_{c}" for c in NUMERIC_FEATURES], "survived", "passenger_id", 5, base.SEED,
+                      interpolate=list(base.NINE))
+    rows = notebook.train_folds(balanced)
+    return _gs(rows, list(base.NINE), "survived", "fold_stratified")
+
+
+def notebook_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notebook recipe; validation and test rows, accuracy, ROC AUC."""
+    from tidemark.plans import notebook
+    result, _ = notebook.run(spark, data_dir)
+    return result
+
+
+def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapiro-Wilk W and p per numeric feature (hash sample of at most 5,000)."""
+    from tidemark.operators.normality import normality_test as _nt
+    return _nt(base.manifest(spark, data_dir), list(NUMERIC_FEATURES), "passenger_id")
