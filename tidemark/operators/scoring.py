@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.tables import collect_small
 
-# Inputs a saved passenger model may weigh, as expressions over raw columns.
-RAW_INPUTS: dict[str, Column] = {
-    "pclass": F.col("pclass").cast("double"),
-    "age": F.col("age"),
-    "sibsp": F.col("sibsp").cast("double"),
-    "parch": F.col("parch").cast("double"),
-    "fare": F.col("fare"),
-    "sex_male": F.when(F.col("sex") == "male", F.lit(1.0)).otherwise(F.lit(0.0)),
-    "embarked_C": F.when(F.col("embarked") == "C", F.lit(1.0)).otherwise(F.lit(0.0)),
-    "embarked_Q": F.when(F.col("embarked") == "Q", F.lit(1.0)).otherwise(F.lit(0.0)),
-}
+
+def raw_inputs() -> dict[str, Column]:
+    """Inputs a saved passenger model may weigh, as expressions over raw columns."""
+    return {
+        "pclass": F.col("pclass").cast("double"),
+        "age": F.col("age"),
+        "sibsp": F.col("sibsp").cast("double"),
+        "parch": F.col("parch").cast("double"),
+        "fare": F.col("fare"),
+        "sex_male": F.when(F.col("sex") == "male", F.lit(1.0)).otherwise(F.lit(0.0)),
+        "embarked_C": F.when(F.col("embarked") == "C", F.lit(1.0)).otherwise(F.lit(0.0)),
+        "embarked_Q": F.when(F.col("embarked") == "Q", F.lit(1.0)).otherwise(F.lit(0.0)),
+    }
 
 
 def logistic(z: Column) -> Column:
@@ -25,7 +27,7 @@ def logistic(z: Column) -> Column:
 
 
 def score_with_weights(rows: DataFrame, weights: DataFrame, id_col: str = "passenger_id",
-                       inputs: dict[str, Column] = RAW_INPUTS, max_rows: int = 100_000) -> DataFrame:
+                       inputs: dict[str, Column] | None = None, max_rows: int = 100_000) -> DataFrame:
     """One row per (model_id, row): the logistic probability and the 0.5
     decision. A missing input the model weighs gives NULL; an input the model
     does not weigh counts 0.
@@ -33,6 +35,7 @@ def score_with_weights(rows: DataFrame, weights: DataFrame, id_col: str = "passe
     The coefficient table is checked and inlined, so every model scores in
     the same projection of one scan.
     """
+    inputs = inputs if inputs is not None else raw_inputs()
     models: dict = {}
     for r in collect_small(weights, max_rows):
         models.setdefault(r["model_id"], {})[r["feature"]] = r["weight"]

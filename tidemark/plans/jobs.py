@@ -7,7 +7,7 @@ returns a lazy DataFrame; fitted scalars are computed eagerly along the way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.impute import GroupMedianImputer
@@ -106,15 +106,18 @@ def rows_missing_embarked(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.manifest(spark, data_dir).filter(F.col("embarked").isNull())
 
 
-COHORT = (
-    (F.col("pclass") == 3) & (F.col("sex") == "male") & (F.col("sibsp") == 0)
-    & (F.col("parch") == 0) & (F.col("embarked") == "S") & (F.col("age") > 60)
-)
+def cohort() -> Column:
+    """Third-class men over 60 travelling alone who embarked at S; a NULL in
+    any tested column never matches."""
+    return (
+        (F.col("pclass") == 3) & (F.col("sex") == "male") & (F.col("sibsp") == 0)
+        & (F.col("parch") == 0) & (F.col("embarked") == "S") & (F.col("age") > 60)
+    )
 
 
 def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Third-class men over 60 travelling alone from S."""
-    return base.manifest(spark, data_dir).filter(COHORT).select("passenger_id", "age", "fare")
+    return base.manifest(spark, data_dir).filter(cohort()).select("passenger_id", "age", "fare")
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -281,7 +284,7 @@ def impute_fare_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_fare_cohort_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing fare filled with the cohort's mean fare within each split."""
     df = base.split_manifest(spark, data_dir)
-    return CohortMeanImputer("fare", COHORT, "per_split").fit(df).transform(df).select(
+    return CohortMeanImputer("fare", cohort(), "per_split").fit(df).transform(df).select(
         "passenger_id", "split", "fare")
 
 
