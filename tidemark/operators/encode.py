@@ -17,6 +17,11 @@ from tidemark.functions.stats import moments, quantiles
 MAX_CATEGORIES = 1_000
 
 
+def col(name: str):
+    """A column by its exact name; dots, commas and spaces are literal."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _train(df: DataFrame, split_col: str | None) -> DataFrame:
     return df if split_col is None else df.filter(F.col(split_col) == "train")
 
@@ -38,13 +43,13 @@ class OneHotModel:
     def transform(self, df: DataFrame) -> DataFrame:
         keep = [c for c in df.columns if c not in self.vocab]
         new = []
-        for col, values in self.vocab.items():
-            if col not in df.columns:
+        for name_in, values in self.vocab.items():
+            if name_in not in df.columns:
                 continue
-            for name, v in self._indicators(col):
-                hit = F.col(col).eqNullSafe(F.lit(v))
+            for name, v in self._indicators(name_in):
+                hit = col(name_in).cast("string").eqNullSafe(F.lit(v))
                 new.append(F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0)).alias(name))
-        return df.select(*[F.col(c) for c in keep], *new)
+        return df.select(*[col(c) for c in keep], *new)
 
 
 class OneHot:
@@ -61,7 +66,7 @@ class OneHot:
         if cols:
             pairs = _train(df, self.split_col).select(
                 F.explode(
-                    F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])
+                    F.array(*[F.struct(F.lit(c).alias("c"), col(c).cast("string").alias("v")) for c in cols])
                 ).alias("p")
             ).select("p.c", "p.v").distinct()
             rows = pairs.limit(self.max_categories * len(cols) + 1).collect()
@@ -84,10 +89,10 @@ class ScalerModel:
         for c in df.columns:
             if c in self.params:
                 centre, scale = self.params[c]
-                x = F.col(c).cast("double")
+                x = col(c).cast("double")
                 out.append(((x - F.lit(centre)) / F.lit(scale)).alias(c))
             else:
-                out.append(F.col(c))
+                out.append(col(c))
         return df.select(*out)
 
 
