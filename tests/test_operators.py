@@ -166,3 +166,33 @@ def test_roc_curve_matches_brute_force(spark):
     assert len(got) == len(fpr)
     for (p, f, t), ef, et in zip(got, fpr, tpr):
         assert f == pytest.approx(ef) and t == pytest.approx(et)
+
+
+def test_logistic_matches_newton_with_penalised_intercept(spark):
+    from tidemark.operators.train import train_logistic
+    rng = np.random.default_rng(2)
+    n = 400
+    X = rng.normal(size=(n, 2))
+    y = (X[:, 0] - X[:, 1] + rng.normal(size=n) > 0.3).astype(int)
+    df = spark.createDataFrame([(int(y[i]), float(X[i, 0]), float(X[i, 1])) for i in range(n)], "y int, a double, b double")
+    fit = train_logistic(df, ["a", "b"], "y", C=1.0)
+    coef = fit.coefficients
+    # Newton's method on 0.5|theta|^2 + C sum_i w_i log(1 + exp(-s_i theta.x_i)), intercept penalised
+    Z = np.c_[X, np.ones(n)]
+    w = np.where(y == 1, n / (2 * y.sum()), n / (2 * (n - y.sum())))
+    theta = np.zeros(3)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-Z @ theta))
+        g = Z.T @ (w * (p - y)) + theta
+        H = (Z * (w * p * (1 - p))[:, None]).T @ Z + np.eye(3)
+        theta -= np.linalg.solve(H, g)
+    got = np.array([coef["a"], coef["b"], coef["intercept"]])
+    assert np.allclose(got, theta, rtol=1e-3, atol=1e-5)
+
+
+def test_loader_rejects_wrong_types(spark, tmp_path):
+    from tidemark.sources.tables import SchemaMismatch, load_manifest
+    path = str(tmp_path / "bad")
+    spark.createDataFrame([(1, "x")], "passenger_id string, survived string").write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        load_manifest(spark, path)

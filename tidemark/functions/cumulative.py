@@ -40,9 +40,11 @@ def running_totals(
     sums: Sequence[str],
     descending: bool = False,
     buckets: int = RANGE_BUCKETS,
+    position: str | None = None,
 ) -> DataFrame:
     """One row per distinct (keys, order_col) with the summed ``sums`` there,
-    ``cum_<c>`` (inclusive running total in the given order) and ``total_<c>``.
+    ``cum_<c>`` (inclusive running total in the given order) and ``total_<c>``;
+    with ``position``, also the 1-based place of the value in that order.
 
     Rows are first aggregated to distinct values, so a value repeated by many
     rows is one row here. Distinct values are bucketed by equal width over
@@ -50,6 +52,10 @@ def running_totals(
     """
     keys = list(keys)
     agg = df.groupBy(*keys, order_col).agg(*[F.sum(c).alias(c) for c in sums])
+    sums = list(sums)
+    if position:
+        agg = agg.withColumn("_distinct", F.lit(1))
+        sums = sums + ["_distinct"]
     rng = agg.groupBy(*keys).agg(
         F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi")
     )
@@ -74,7 +80,10 @@ def running_totals(
     )
     for c in sums:
         agg = agg.withColumn(f"cum_{c}", F.col(f"_before_{c}") + F.sum(c).over(w))
-    return agg.drop("_bucket", *[f"_before_{c}" for c in sums])
+    agg = agg.drop("_bucket", *[f"_before_{c}" for c in sums])
+    if position:
+        agg = agg.withColumnRenamed("cum__distinct", position).drop("_distinct", "total__distinct")
+    return agg
 
 
 def hash_rank(

@@ -81,8 +81,7 @@ def stratified_split(
         )
         .drop("_rank")
     )
-    helpers = ["_u", "_b", "_status", "_before", "_hold", "_test"]
-    return whole.unionByName(edge).drop(*helpers)
+    return whole.unionByName(edge).select(*df.columns, split_col)
 
 
 def assign_folds(

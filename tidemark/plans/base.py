@@ -18,6 +18,7 @@ from tidemark.operators.impute import (
     impute_from_key,
 )
 from tidemark.operators.split import stratified_split
+from tidemark.session import cut_lineage
 from tidemark.sources.tables import load_manifest, load_model_scores, load_model_weights, load_pending
 
 LEAKAGE_COLUMNS = ("boat", "body")
@@ -60,7 +61,7 @@ def nine_features(df: DataFrame) -> DataFrame:
     sex and port indicators (port NULL read as S), standardized age and fare
     after the per-split fills, and min-max scaled class, family counts and
     ticket count. Columns: passenger_id, split, survived and the features."""
-    df = key_frequency(df, "ticket", "ticket_count")
+    df = cut_lineage(key_frequency(df, "ticket", "ticket_count"))
     df = impute_age_fare(df)
     df = impute_constant(df, "embarked", "S")
     df = df.select(
@@ -71,7 +72,8 @@ def nine_features(df: DataFrame) -> DataFrame:
     df = Scaler(["age", "fare"], "standard").fit(df).transform(df)
     df = Scaler(["pclass", "sibsp", "parch", "ticket_count"], "minmax").fit(df).transform(df)
     indicators = [c for c in df.columns if c.startswith("sex_") or c.startswith("embarked_")]
-    return df.select(
+    # several fitted steps read this frame; materialise it once
+    return cut_lineage(df).select(
         "passenger_id", "split", "survived", *indicators,
         "age", "fare", "pclass", "sibsp", "parch", "ticket_count",
     )

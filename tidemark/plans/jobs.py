@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.impute import GroupMedianImputer
 from tidemark.plans import base
+from tidemark.session import cut_lineage
 
 
 def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -532,7 +533,7 @@ def importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _deck_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split manifest with deck from the cabin and age and fare filled as the
     per-split imputers fill them (leftovers from training medians)."""
-    df = base.split_manifest(spark, data_dir)
+    df = cut_lineage(base.split_manifest(spark, data_dir))
     df = base.impute_age_fare(df)
     df = MedianImputer(["age", "fare"], "train").fit(df).transform(df)
     return extract_prefix(df, "cabin", "deck")
