@@ -29,8 +29,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_manifest(spark, table_path(data_dir, "manifest"))
+def manifest(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    return load_manifest(spark, table_path(data_dir, "manifest"), where=where)
 
 
 def pending(spark: SparkSession, data_dir: str) -> DataFrame:

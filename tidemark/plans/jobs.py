@@ -104,7 +104,7 @@ def columns_by_role(spark: SparkSession, data_dir: str, prefixes=()) -> DataFram
 
 def rows_missing_embarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose port is missing, every column unchanged."""
-    return base.manifest(spark, data_dir).filter(F.col("embarked").isNull())
+    return base.manifest(spark, data_dir, where=F.col("embarked").isNull())
 
 
 def cohort() -> Column:
@@ -118,7 +118,7 @@ def cohort() -> Column:
 
 def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Third-class men over 60 travelling alone from S."""
-    return base.manifest(spark, data_dir).filter(cohort()).select("passenger_id", "age", "fare")
+    return base.manifest(spark, data_dir, where=cohort()).select("passenger_id", "age", "fare")
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ record once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,13 +113,19 @@ def load_table(
     return nan_to_null(raw.select(*[F.col(f.name) for f in schema.fields]))
 
 
-def load_manifest(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def load_manifest(spark: SparkSession, path: str, fmt: str = "parquet", where: Column | None = None) -> DataFrame:
     """The labelled manifest, one row per passenger_id.
 
     Repeated records are exact copies, so keeping one row per key keeps each
-    record once; this is one hash shuffle on passenger_id.
+    record once; this is one hash shuffle on passenger_id. Because copies are
+    identical, a row filter ``where`` gives the same rows before or after
+    that shuffle; it is applied before, where the scan can push it down and
+    only matching rows are shuffled.
     """
-    return load_table(spark, path, MANIFEST_SCHEMA, fmt).dropDuplicates(["passenger_id"])
+    df = load_table(spark, path, MANIFEST_SCHEMA, fmt)
+    if where is not None:
+        df = df.filter(where)
+    return df.dropDuplicates(["passenger_id"])
 
 
 def load_pending(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
