@@ -7,7 +7,6 @@ column into account so statistics come from the rows the recipe intends.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators.derive import extract_prefix, extract_title, key_frequency
 from tidemark.operators.encode import OneHot, Scaler
