@@ -193,6 +193,7 @@ def test_logistic_matches_newton_with_penalised_intercept(spark):
 def test_loader_rejects_wrong_types(spark, tmp_path):
     from tidemark.sources.tables import SchemaMismatch, load_manifest
     path = str(tmp_path / "bad")
+    # a made-up table whose columns have the wrong types, to check the loader refuses it
     spark.createDataFrame([(1, "x")], "passenger_id string, survived string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         load_manifest(spark, path)

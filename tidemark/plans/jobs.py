@@ -434,7 +434,8 @@ def write_prepared_splits(spark: SparkSession, data_dir: str, out_dir: str | Non
     from tidemark.sources.sinks import write_table
     from tidemark.session import checkpoint_dir
     df = base.split_manifest(spark, data_dir)
-    target = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/prepared_splits"
+    from tidemark.sources.sinks import fresh_folder
+    target = fresh_folder(out_dir or f"{checkpoint_dir(spark).rstrip('/')}/prepared_splits")
     write_table(df, target, partition_by=["split"])
     back = spark.read.parquet(target)
     return back.select(*df.columns)
@@ -495,7 +496,8 @@ def train_logistic(spark: SparkSession, data_dir: str, model_dir: str | None = N
     from tidemark.operators.train import train_logistic as _tl
     from tidemark.session import checkpoint_dir
     fit = _tl(_nine_train(spark, data_dir), list(base.NINE), "survived", 1.0, "l2", "balanced")
-    fit.save(model_dir or f"{checkpoint_dir(spark).rstrip('/')}/models/train_logistic")
+    from tidemark.sources.sinks import fresh_folder
+    fit.save(fresh_folder(model_dir or f"{checkpoint_dir(spark).rstrip('/')}/models/train_logistic"))
     coef = fit.coefficients
     return spark.createDataFrame([(f, coef[f]) for f in list(base.NINE) + ["intercept"]],
                                  "feature string, coefficient double")
@@ -614,7 +616,8 @@ def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     from tidemark.sources.sinks import write_table
     x, prep = staged.prepared(spark, data_dir)
     out = x.select("passenger_id", "split", "survived", *prep.feature_cols)
-    target = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/prepared_features"
+    from tidemark.sources.sinks import fresh_folder
+    target = fresh_folder(out_dir or f"{checkpoint_dir(spark).rstrip('/')}/prepared_features")
     write_table(out, target, partition_by=["split"])
     return spark.read.parquet(target).select(*out.columns)
 
@@ -630,7 +633,8 @@ def score_pending(spark: SparkSession, data_dir: str, out_dir: str | None = None
     new = prep.prepare_new(base.pending(spark, data_dir))
     scored = fit.score(new.select("passenger_id", *prep.feature_cols), prob="probability", pred="predicted")
     out = scored.select("passenger_id", "probability", F.col("predicted").cast("int"))
-    target = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/pending_scores"
+    from tidemark.sources.sinks import fresh_folder
+    target = fresh_folder(out_dir or f"{checkpoint_dir(spark).rstrip('/')}/pending_scores")
     write_table(out, target)
     return spark.read.parquet(target)
 

@@ -20,7 +20,7 @@ from tidemark.operators.split import assign_folds
 from tidemark.operators.train import grid_search, train_logistic
 from tidemark.plans import staged
 from tidemark.session import checkpoint_dir, cut_lineage
-from tidemark.sources.sinks import write_table
+from tidemark.sources.sinks import fresh_folder, write_table
 
 # The eleven features the notebook keeps for its model, in its order.
 MODEL_FEATURES = (
@@ -54,7 +54,7 @@ def run(spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: di
     x, prep = prepared(spark, data_dir)
     balanced = staged.balance(x, prep)
     cols = prep.feature_cols
-    target = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/notebook_model"
+    target = fresh_folder(out_dir or f"{checkpoint_dir(spark).rstrip('/')}/notebook_model")
     balanced = cut_lineage(train_folds(balanced))
     chosen = [f for f in MODEL_FEATURES]
     model_rows = select_model_features(balanced, chosen, keep=("row_id", "survived", "fold_stratified", "fold_plain"))
