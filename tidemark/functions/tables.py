@@ -88,6 +88,8 @@ def lookup_join(
     at least ``hot_rows`` rows are served by a broadcast of their lookup rows,
     the rest by a shuffle join. ``count_col`` is not part of the output.
     """
+    # the lookup is an aggregate read twice (hot keys, then the join): keep it
+    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
     hot = hot_keys(lookup, key, count_col, hot_rows)
     lookup = lookup.drop(count_col)
     if not hot:
