@@ -189,6 +189,39 @@ SELECT model_id, passenger_id, 1 / (1 + exp(-z)) AS probability,
 FROM z
 """
 
+VALUE_COUNTS_SQL = f"""
+WITH m AS ({LOADED_MANIFEST_SQL}),
+p AS (SELECT 'sex' AS column_name, sex AS value FROM m UNION ALL SELECT 'embarked', embarked FROM m
+      UNION ALL SELECT 'ticket', ticket FROM m UNION ALL SELECT 'cabin', cabin FROM m
+      UNION ALL SELECT 'boat', boat FROM m UNION ALL SELECT 'home_dest', home_dest FROM m)
+SELECT column_name, value, count(*) AS count FROM p WHERE value IS NOT NULL GROUP BY ALL
+"""
+
+DESCRIBE_NUMERIC_SQL = f"""
+WITH m AS ({LOADED_MANIFEST_SQL}),
+p AS (SELECT 'survived' AS c, survived::DOUBLE AS x FROM m UNION ALL SELECT 'pclass', pclass FROM m
+      UNION ALL SELECT 'age', age FROM m UNION ALL SELECT 'sibsp', sibsp FROM m
+      UNION ALL SELECT 'parch', parch FROM m UNION ALL SELECT 'fare', fare FROM m
+      UNION ALL SELECT 'body', body FROM m)
+SELECT c AS column_name, count(x) AS count, avg(x) AS mean, CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS std,
+       min(x) AS min, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
+       max(x) AS max
+FROM p GROUP BY c
+"""
+
+BOX_STATS_SQL = f"""
+WITH m AS ({LOADED_MANIFEST_SQL}),
+p AS (SELECT 'age' AS feature, age AS x FROM m UNION ALL SELECT 'fare', fare FROM m),
+q AS (SELECT feature, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM p GROUP BY feature),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT f.feature, q1, median, q3, iqr, lower_fence, upper_fence,
+       min(x) FILTER (WHERE x >= lower_fence) AS lower_whisker,
+       max(x) FILTER (WHERE x <= upper_fence) AS upper_whisker,
+       count(x) FILTER (WHERE x < lower_fence OR x > upper_fence) AS outliers
+FROM f JOIN p USING (feature) GROUP BY ALL
+"""
+
 ORACLES: dict[str, str] = {
     "stratified_split": STRATIFIED_SPLIT_SQL,
     "class_distribution": CLASS_DISTRIBUTION_SQL,
@@ -209,4 +242,7 @@ ORACLES: dict[str, str] = {
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "roc_auc": ROC_AUC_SQL,
     "score_with_weights": SCORE_WITH_WEIGHTS_SQL,
+    "value_counts": VALUE_COUNTS_SQL,
+    "describe_numeric": DESCRIBE_NUMERIC_SQL,
+    "box_stats": BOX_STATS_SQL,
 }
