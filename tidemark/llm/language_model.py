@@ -2,8 +2,8 @@
 
 Spark counts all words and neighbouring pairs of the training texts. Counts
 are quantised to powers of two, and the filter holds one entry for each level
-that an n-gram reaches; it is small enough to broadcast. A worker reads a
-count back by testing level after level until one is missing, and mixes the
+that an n-gram reaches. It is broadcast, and so bounded: in a corpus whose
+n-grams would not fit, the rarest stay out. A worker reads a count back by testing level after level until one is missing, and mixes the
 pair's relative frequency with the smoothed frequency of the word. The weight
 of the mixture depends on how often the first word was seen.
 
@@ -27,6 +27,7 @@ from tidemark.session import cut_lineage
 MIN_PAIRS = 2
 BITS_PER_ENTRY = 10
 PROBES = 4
+MAX_FILTER_BYTES = 128 << 20
 LEVELS = 40
 LOOKUP_WORDS = 1 << 20
 WEIGHT_SAMPLE = 400
@@ -83,7 +84,7 @@ class CountFilter:
 
     @classmethod
     def of(cls, parts: list[bytes]) -> CountFilter:
-        return cls(np.frombuffer(b"".join(parts), np.uint8), np.array([8 * len(p) for p in parts], np.uint64))
+        return cls(np.frombuffer(b"".join(parts), np.uint8), np.array([8 * memoryview(p).nbytes for p in parts], np.uint64))
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """The highest level up to which each n-gram is held, 0 if none."""
@@ -181,9 +182,33 @@ def _merge_counts(table: pa.Table) -> pa.Table:
         merged.append((grams[new], np.add.reduceat(counts[sort].astype(np.int64), new) if len(new) else np.zeros(0, np.int64)))
     (words, counts), (pair, pair_counts) = merged
     often = pair_counts >= MIN_PAIRS
-    part = filter_part(np.concatenate([words, pair[often]]), np.concatenate([counts, pair_counts[often]]))
+    pair, pair_counts = pair[often], pair_counts[often]
+    levels = np.bincount(np.frexp(np.concatenate([counts, pair_counts]).astype(float))[1], minlength=LEVELS)
     return pa.table({"bucket": table.column("bucket")[:1], "total": [int(counts.sum())], "distinct": [len(words)],
-                     "words": [words.tobytes()], "counts": [counts.tobytes()], "part": [part]})
+                     "levels": pa.array([levels.tolist()], pa.list_(pa.int64())),
+                     "words": [words.tobytes()], "counts": [counts.tobytes()],
+                     "pairs": [pair.tobytes()], "pair_counts": [pair_counts.tobytes()]})
+
+
+def lowest_level(levels: np.ndarray, max_bytes: int) -> int:
+    """The lowest level from which on all n-grams fit into the filter;
+    ``levels`` has the number of n-grams that end at each level."""
+    entries = np.cumsum((levels * np.arange(len(levels)))[::-1])[::-1]
+    return int(np.argmax(np.append(entries, 0) * BITS_PER_ENTRY <= 8 * max_bytes)) or 1
+
+
+def _filter_parts(lowest: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for row in batch.select(["words", "pairs", "counts", "pair_counts"]).to_pylist():
+                grams = np.frombuffer(row["words"] + row["pairs"], np.uint64)
+                counts = np.frombuffer(row["counts"] + row["pair_counts"], np.int64)
+                often = counts >= 1 << (lowest - 1)
+                parts.append(filter_part(grams[often], counts[often]))
+            yield pa.RecordBatch.from_arrays([batch.column("bucket"), pa.array(parts, pa.binary())], names=["bucket", "part"])
+
+    return run
 
 
 def _as_rows(most: int | None = None):
@@ -217,15 +242,17 @@ class _Lookup:
         return np.where(self.words[slot] == words, self.counts[slot], 0)
 
 
-def score_texts(docs: DataFrame, train_on: Column, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, train_on: Column, text_col: str = "text", keep: list[str] | None = None,
+                max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (plain
     word model, add-one smoothing) and ``score`` (pair model), both as log10
     probability of the whole text, learned from the rows that ``train_on``
     selects.
 
     A NULL or empty text is its end mark alone. Without training rows every
-    token is unknown. Pairs seen once stay out of the filter, which grows with
-    the corpus; its mixture weights come from ``WEIGHT_SAMPLE`` training texts.
+    token is unknown. Pairs seen once stay out of the filter, as do the rarest
+    n-grams beyond ``max_filter_bytes``; the plain model counts every word. The
+    mixture weights come from ``WEIGHT_SAMPLE`` training texts.
     """
     spark = docs.sparkSession
     keep = list(keep or docs.columns)
@@ -233,12 +260,15 @@ def score_texts(docs: DataFrame, train_on: Column, text_col: str = "text", keep:
     training = docs.filter(train_on).select(text.alias("text"))
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = cut_lineage(training.mapInArrow(_count(buckets), "bucket int, n int, grams binary, counts binary").groupBy("bucket").applyInArrow(
-        _merge_counts, "bucket int, total long, distinct long, words binary, counts binary, part binary"))
+        _merge_counts, "bucket int, total long, distinct long, levels array<long>, words binary, counts binary, pairs binary, pair_counts binary"))
 
-    rows = {r["bucket"]: r for r in counted.select("bucket", "total", "distinct", "part").collect()}
-    total, distinct = (sum(r[c] for r in rows.values()) for c in ("total", "distinct"))
+    sizes = counted.select("total", "distinct", "levels").collect()
+    total, distinct = (sum(r[c] for r in sizes) for c in ("total", "distinct"))
+    lowest = lowest_level(sum((np.array(r["levels"]) for r in sizes), np.zeros(LEVELS, np.int64)), max_filter_bytes)
+    made = counted.select("bucket", "words", "counts", "pairs", "pair_counts").mapInArrow(_filter_parts(lowest), "bucket int, part binary").toArrow()
+    held = dict(zip(made.column("bucket").to_pylist(), made.column("part"), strict=True))
     empty = filter_part(np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    parts = [bytes(rows[b]["part"]) if b in rows else empty for b in range(buckets)]
+    parts = [held[b].as_buffer() if b in held else empty for b in range(buckets)]
     model = PairModel(CountFilter.of(parts), total, distinct, np.full(LEVELS + 1, 0.3))
     sample = training.orderBy(F.xxhash64("text"), "text").limit(WEIGHT_SAMPLE).toArrow()
     model.fit_weights(*text_bytes(sample.column("text").combine_chunks()))
