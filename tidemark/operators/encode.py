@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.stats import moments, quantiles
 
-MAX_CATEGORIES = 1_000
 
 
 def col(name: str):
@@ -57,8 +56,8 @@ class OneHot:
     NULL (when seen) last; the first category is dropped. Absent columns are
     skipped."""
 
-    def __init__(self, cols: Sequence[str], split_col: str | None = "split", max_categories: int = MAX_CATEGORIES):
-        self.cols, self.split_col, self.max_categories = list(cols), split_col, max_categories
+    def __init__(self, cols: Sequence[str], split_col: str | None = "split"):
+        self.cols, self.split_col = list(cols), split_col
 
     def fit(self, df: DataFrame) -> OneHotModel:
         cols = [c for c in self.cols if c in df.columns]
@@ -69,10 +68,7 @@ class OneHot:
                     F.array(*[F.struct(F.lit(c).alias("c"), col(c).cast("string").alias("v")) for c in cols])
                 ).alias("p")
             ).select("p.c", "p.v").distinct()
-            rows = pairs.limit(self.max_categories * len(cols) + 1).collect()
-            if len(rows) > self.max_categories * len(cols):
-                raise ValueError("too many categories to one-hot encode")
-            for r in rows:
+            for r in pairs.collect():  # as many values as the result gets columns
                 vocab[r["c"]].append(r["v"])
         for c in cols:
             vals = vocab[c]

@@ -507,7 +507,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 100-tree balanced forest on training rows scoring val and test rows."""
     from tidemark.operators.train import forest_scores, train_forest as _tf
     df = base.nine_features(base.split_manifest(spark, data_dir))
-    model = _tf(df.filter(F.col("split") == "train"), list(base.NINE), "survived")
+    model = _tf(df.filter(F.col("split") == "train"), list(base.NINE), "survived", id_col="passenger_id")
     return forest_scores(model, df.filter(F.col("split") != "train"), ["passenger_id", "split"])
 
 
@@ -571,7 +571,7 @@ def remaining_nulls_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.operators.impute_knn import KNNCategoryImputer
     from tidemark.plans import staged
     df = staged._split(staged.derive(base.manifest(spark, data_dir)))
-    x = staged.impute_per_split(df)
+    x = staged.impute_per_split(df, from_train=False)
     x = KNNCategoryImputer("deck", list(staged.DECK_FEATURES)).fit(x).transform(x)
     cols = ["survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked", "home_dest", "title",
             "ticket_count", "deck"]

@@ -105,7 +105,14 @@ def load_table(
         raw = spark.read.format(fmt).load(path)
         validate_schema(raw.schema, schema)
     elif fmt == "csv":
-        raw = spark.read.schema(schema).option("header", True).csv(path)
+        # columns go by their names in the header, not by position
+        found = spark.read.option("header", True).csv(path)
+        absent = [f.name for f in schema.fields if f.name not in found.columns]
+        if absent:
+            raise SchemaMismatch("; ".join(f"missing column {c}" for c in absent))
+        types = {f.name: f.dataType for f in schema.fields}
+        ordered = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in found.columns])
+        raw = spark.read.schema(ordered).option("header", True).csv(path)
     elif fmt == "json":
         raw = spark.read.schema(schema).json(path)
     else:
