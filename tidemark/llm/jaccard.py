@@ -28,7 +28,7 @@ THRESHOLD = 0.8
 RECALL = 0.999
 MAX_HASHES = 128
 TILE = 512
-_COLUMNS = 8192
+_COLUMNS = 2048
 
 
 def band_plan(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:

@@ -23,7 +23,7 @@ SAMPLE_PER_LANGUAGE = 1500
 CHUNKS_PER_TEXT = 4
 TRAIN_STEPS = 240
 UNKNOWN = "und"
-_LANES = 4096
+_LANES = 2048
 
 
 def _gate(x: np.ndarray) -> np.ndarray:

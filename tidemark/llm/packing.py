@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 FULL_SHARE = 0.998
 BINS_PER_TASK = 50_000
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 300_000
 _BIN = "fill int, members array<struct<id:{id},piece:int,start:long,length:long,ids_crc32:long>>"
 
 
