@@ -87,15 +87,19 @@ def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             names=["label", "slots"])
 
 
-def train(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> FactorizationMachine:
+def train(texts: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> FactorizationMachine:
     """Fit on about ``per_class`` texts of each class, chosen by a hash of
-    their id. ``labelled`` has ``id``, ``text`` and ``label`` (0 or 1, else
-    ignored). Without both classes the score is the known class's share."""
-    labelled = labelled.filter("label in (0, 1)")
-    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    their id. ``texts`` has ``id`` and ``text``, ``labels`` has ``id`` and
+    ``label`` (0 or 1, else ignored). An id labelled both ways counts as 1; of
+    several texts with one id the greatest counts. Without both classes the
+    score is the known class's share."""
+    labels = labels.filter("id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
+    sizes = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     share = lambda c: min(1.0, per_class / max(1, sizes.get(c, 0)))
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.filter(draw < F.when(F.col("label") == 1, share(1)).otherwise(share(0)))
+    drawn = labels.filter(draw < F.when(F.col("label") == 1, share(1)).otherwise(share(0)))
+    # about 2 * per_class ids at any size of the corpus, so texts are not shuffled to find their labels
+    sample = texts.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
     rows = sample.select(F.col("label").cast("int").alias("label"), "text").mapInArrow(
         _distinct_terms, "label int, slots binary").collect()
     rows.sort()
@@ -134,7 +138,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train_on: Column, id_col:
     """
     marked = labels.filter(train_on).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    machine = train(texts.join(marked, "id"))
+    machine = train(texts, marked)
     return map_texts(docs, text_col, out, "double", lambda data, borders: machine(data, borders), keep)
 
 
