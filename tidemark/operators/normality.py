@@ -1,17 +1,16 @@
 """Shapiro-Wilk normality test (Royston 1992, 1995).
 
-The p-value approximation holds for 3 to 5,000 values, so each column is
-tested on a repeatable hash sample of at most ``max_n`` of its non-null
-values (all of them when there are fewer). The sample is chosen with a
-distributed hash rank; each column's bounded sample is then tested in one
-grouped pandas task. The report states both the column's size and the size
-tested.
+W comes from all non-null values: each distinct value is weighed by the normal
+scores of the ranks it holds, and the sums are added up by Spark. The p-value
+approximation holds for 3 to 5,000 values, so p comes from a repeatable hash
+sample of at most ``max_n`` values of each column (all of them when there are
+fewer), tested in one grouped pandas task. The report states both sizes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from statistics import NormalDist
 
 import numpy as np
@@ -19,9 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.cumulative import hash_rank
+from tidemark.functions.cumulative import hash_rank, running_totals
 
 _STD = NormalDist()
+#: Corrections to the weights of the two outermost values, by powers of 1/sqrt(n).
+LAST_WEIGHT = (0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056)
+NEXT_WEIGHT = (0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633)
+#: Ranks whose normal scores one row asks for; a value held by more rows takes several.
+RANKS_PER_ROW = 10_000
 
 
 def _poly(coefs, x):
@@ -38,10 +42,10 @@ def shapiro_wilk(values: np.ndarray) -> tuple[float, float]:
     mm = float(m @ m)
     c = m / math.sqrt(mm)
     u = 1.0 / math.sqrt(n)
-    an = c[-1] + _poly([0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056], u)
+    an = c[-1] + _poly(LAST_WEIGHT, u)
     a = np.empty(n)
     if n > 5:
-        an1 = c[-2] + _poly([0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633], u)
+        an1 = c[-2] + _poly(NEXT_WEIGHT, u)
         phi = (mm - 2 * m[-1] ** 2 - 2 * m[-2] ** 2) / (1 - 2 * an ** 2 - 2 * an1 ** 2)
         a[:] = m / math.sqrt(phi)
         a[-1], a[-2], a[0], a[1] = an, an1, -an, -an1
@@ -74,23 +78,61 @@ def shapiro_wilk(values: np.ndarray) -> tuple[float, float]:
     return w, 1.0 - _STD.cdf(z)
 
 
+def _normal_scores(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sums of the normal scores, and of their squares, of ranks lo to hi."""
+    for pdf in frames:
+        total, squares = [], []
+        for lo, hi, n in zip(pdf["lo"], pdf["hi"], pdf["n"], strict=True):
+            m = np.array([_STD.inv_cdf((i - 0.375) / (n + 0.25)) for i in range(lo, hi + 1)])
+            total.append(m.sum())
+            squares.append(m @ m)
+        yield pdf.assign(m=total, mm=squares)
+
+
+def shapiro_w(long: DataFrame) -> DataFrame:
+    """feature, n and W over all rows of ``long`` (feature, x without NULLs).
+    NULL for fewer than six values or for values that are all equal."""
+    held = running_totals(long.withColumn("n", F.lit(1)), ["feature"], "x", ["n"])
+    first = F.col("cum_n") - F.col("n") + 1
+    ranks = held.select("feature", "x", F.col("total_n").alias("n"), F.col("cum_n").alias("last"),
+                        F.explode(F.sequence(first, F.col("cum_n"), F.lit(RANKS_PER_ROW).cast("long"))).alias("lo"))
+    ranks = ranks.select("feature", "x", "n", "lo", F.least(F.col("lo") + RANKS_PER_ROW - 1, F.col("last")).alias("hi"))
+    scored = ranks.repartition("feature", "lo").mapInPandas(
+        _normal_scores, "feature string, x double, n long, lo long, hi long, m double, mm double")
+    at = lambda rank: F.max(F.when((F.col("lo") <= rank) & (F.col("hi") >= rank), F.col("x")))
+    n = F.col("n")
+    sums = scored.groupBy("feature", "n").agg(
+        F.sum(F.col("m") * F.col("x")).alias("mx"), F.sum("mm").alias("mm"),
+        (at(n) - at(F.lit(1))).alias("outer"), (at(n - 1) - at(F.lit(2))).alias("inner"))
+    spread = long.groupBy("feature").agg((F.var_pop("x") * F.count("x")).alias("ss"))
+    edge = F.udf(lambda n, i: _STD.inv_cdf((n - i - 0.375) / (n + 0.25)), "double")  # one row per feature
+    sums = sums.join(spread, "feature").withColumns({"m1": edge("n", F.lit(0)), "m2": edge("n", F.when(n > 1, 1).otherwise(0))})
+    u, norm = 1 / F.sqrt(n), F.sqrt("mm")
+    a1 = F.col("m1") / norm + _poly(LAST_WEIGHT, u)
+    a2 = F.col("m2") / norm + _poly(NEXT_WEIGHT, u)
+    phi = (F.col("mm") - 2 * F.col("m1") ** 2 - 2 * F.col("m2") ** 2) / (1 - 2 * a1**2 - 2 * a2**2)
+    middle = F.col("mx") - F.col("m1") * F.col("outer") - F.col("m2") * F.col("inner")
+    w = (middle / F.sqrt(phi) + a1 * F.col("outer") + a2 * F.col("inner")) ** 2 / F.col("ss")
+    return sums.select("feature", "n", F.when((n > 5) & (F.col("outer") > 0), F.least(w, F.lit(1.0))).alias("w"))
+
+
 def normality_test(df: DataFrame, cols: Sequence[str], id_col: str, alpha: float = 0.05,
                    max_n: int = 5000, seed: int = 42) -> DataFrame:
-    """Per column: non-null count, tested sample size, W, p and whether
-    p <= alpha (not normal)."""
+    """Per column: non-null count, W over all values, the size of the sample
+    that gives p, p and whether p <= alpha (not normal)."""
     long = df.select(
         F.col(id_col),
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in cols])).alias("_p"),
     ).select(id_col, "_p.feature", "_p.x").filter(F.col("x").isNotNull())
-    sizes = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
+    whole = shapiro_w(long.select("feature", "x"))
     sample = hash_rank(long, ["feature"], id_col, seed, "shapiro", rank_col="_rk").filter(F.col("_rk") <= max_n)
 
     def test(pdf: pd.DataFrame) -> pd.DataFrame:
         w, p = shapiro_wilk(pdf["x"].to_numpy())
-        return pd.DataFrame({"feature": [pdf["feature"].iloc[0]], "n_tested": [len(pdf)], "w": [w], "p_value": [p]})
+        return pd.DataFrame({"feature": [pdf["feature"].iloc[0]], "n_tested": [len(pdf)], "sample_w": [w], "p_value": [p]})
 
     tested = sample.select("feature", "x").groupBy("feature").applyInPandas(
-        test, "feature string, n_tested long, w double, p_value double")
-    out = sizes.join(tested, "feature", "left")
-    return out.select("feature", "n", "n_tested", "w", "p_value",
+        test, "feature string, n_tested long, sample_w double, p_value double")
+    out = whole.join(tested, "feature", "left")
+    return out.select("feature", "n", "n_tested", F.coalesce("w", "sample_w").alias("w"), "p_value",
                       F.when(F.col("p_value").isNotNull(), F.col("p_value") <= F.lit(alpha)).alias("not_normal"))

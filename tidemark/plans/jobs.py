@@ -672,6 +672,30 @@ def notebook_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shapiro-Wilk W and p per numeric feature (hash sample of at most 5,000)."""
+    """Shapiro-Wilk W per numeric feature over all rows; p from a hash sample
+    of at most 5,000."""
     from tidemark.operators.normality import normality_test as _nt
-    return _nt(base.manifest(spark, data_dir), list(NUMERIC_FEATURES), "passenger_id")
+    df = key_frequency(base.manifest(spark, data_dir), "ticket", "ticket_count")
+    return _nt(df, [*NUMERIC_FEATURES, "ticket_count"], "passenger_id")
+
+
+def errors_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each scored run fails on holdout rows: errors, accuracy and ROC
+    AUC by sex, class, port and deck."""
+    people = base.extract_deck(base.manifest(spark, data_dir)).select("passenger_id", "sex", "pclass", "embarked", "deck")
+    scores = base.model_scores(spark, data_dir).filter(F.col("split").isin("val", "test"))
+    scored = scores.select("run_id", "split", "passenger_id", "survived", "predicted", "score").join(people, "passenger_id", "left")
+    return _metrics.errors_by_value(scored, ["run_id", "split"], ["sex", "pclass", "embarked", "deck"])
+
+
+def pending_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the pending passengers differ from the labelled manifest, per
+    feature, before they are scored."""
+    from tidemark.operators.drift import feature_drift
+
+    def derived(df: DataFrame) -> DataFrame:
+        return key_frequency(base.extract_deck(_extract_title(df)), "ticket", "ticket_count")
+
+    drift = feature_drift(derived(base.manifest(spark, data_dir)), derived(base.pending(spark, data_dir)),
+                          [*NUMERIC_FEATURES, "ticket_count"], ["sex", "embarked", "title", "deck", "home_dest"])
+    return drift.withColumnsRenamed({"known_missing": "manifest_missing", "arrived_missing": "pending_missing"})

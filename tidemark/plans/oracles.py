@@ -222,7 +222,30 @@ SELECT f.feature, q1, median, q3, iqr, lower_fence, upper_fence,
 FROM f JOIN p USING (feature) GROUP BY ALL
 """
 
+# AUC from the mean ranks of tied scores (Mann-Whitney).
+ERRORS_BY_COHORT_SQL = f"""
+WITH m AS ({LOADED_MANIFEST_SQL}),
+s AS (SELECT s.run_id, s.split, s.survived, s.predicted, s.score, m.sex, m.pclass::VARCHAR AS pclass, m.embarked,
+             nullif(substr(m.cabin, 1, 1), '') AS deck
+      FROM model_scores s LEFT JOIN m USING (passenger_id) WHERE s.split IN ('val', 'test')),
+p AS (SELECT run_id, split, survived, predicted, score, unnest(['sex', 'pclass', 'embarked', 'deck']) AS feature,
+             coalesce(unnest([sex, pclass, embarked, deck]), 'Unknown') AS value FROM s),
+r AS (SELECT *, rank() OVER (PARTITION BY run_id, split, feature, value ORDER BY score)
+             + (count(*) OVER (PARTITION BY run_id, split, feature, value, score) - 1) / 2.0 AS place FROM p),
+g AS (SELECT run_id, split, feature, value, count(*) AS rows,
+             count(*) FILTER (WHERE predicted = 1 AND survived = 0) AS false_positives,
+             count(*) FILTER (WHERE predicted = 0 AND survived = 1) AS false_negatives,
+             count(*) FILTER (WHERE predicted = survived) / count(*) AS accuracy,
+             sum(place) FILTER (WHERE survived = 1) AS places,
+             count(*) FILTER (WHERE survived = 1)::DOUBLE AS pos, count(*) FILTER (WHERE survived = 0)::DOUBLE AS neg
+      FROM r GROUP BY ALL)
+SELECT run_id, split, feature, value, rows, false_positives, false_negatives, accuracy,
+       CASE WHEN pos > 0 AND neg > 0 THEN (places - pos * (pos + 1) / 2) / (pos * neg) END AS roc_auc
+FROM g
+"""
+
 ORACLES: dict[str, str] = {
+    "errors_by_cohort": ERRORS_BY_COHORT_SQL,
     "stratified_split": STRATIFIED_SPLIT_SQL,
     "class_distribution": CLASS_DISTRIBUTION_SQL,
     "ticket_count": TICKET_COUNT_SQL,
