@@ -629,10 +629,7 @@ def score_pending(spark: SparkSession, data_dir: str, out_dir: str | None = None
     from tidemark.session import checkpoint_dir
     from tidemark.sources.sinks import write_table
     _, state = staged.run(spark, data_dir)
-    prep, fit = state["prep"], state["fit"]
-    new = prep.prepare_new(base.pending(spark, data_dir))
-    scored = fit.score(new.select("passenger_id", *prep.feature_cols), prob="probability", pred="predicted")
-    out = scored.select("passenger_id", "probability", F.col("predicted").cast("int"))
+    out = staged.score_new(state["prep"], state["fit"], base.pending(spark, data_dir))
     from tidemark.sources.sinks import fresh_folder
     target = fresh_folder(out_dir or f"{checkpoint_dir(spark).rstrip('/')}/pending_scores")
     write_table(out, target)
@@ -699,3 +696,15 @@ def pending_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     drift = feature_drift(derived(base.manifest(spark, data_dir)), derived(base.pending(spark, data_dir)),
                           [*NUMERIC_FEATURES, "ticket_count"], ["sex", "embarked", "title", "deck", "home_dest"])
     return drift.withColumnsRenamed({"known_missing": "manifest_missing", "arrived_missing": "pending_missing"})
+
+
+def score_arrivals(spark: SparkSession, data_dir: str, model_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Pending passengers read as a stream and scored with the saved staged
+    model in ``model_dir``; without one, the recipe runs and saves it first."""
+    from tidemark.plans import staged
+    from tidemark.session import checkpoint_dir
+    from tidemark.sources.sinks import fresh_folder
+    from tidemark.streaming import scoring
+    model_dir = model_dir or staged.run(spark, data_dir)[1]["folder"]
+    work_dir = work_dir or fresh_folder(f"{checkpoint_dir(spark).rstrip('/')}/arrivals")
+    return scoring.score_arrivals(spark, f"{data_dir.rstrip('/')}/pending_manifest*.parquet", model_dir, work_dir)
