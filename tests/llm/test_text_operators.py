@@ -105,8 +105,6 @@ def test_word_model_and_filter(docs, nothing):
     level = held.levels(grams)
     assert (level >= np.frexp(counts.astype(float))[1]).all() and (level == np.frexp(counts.astype(float))[1]).mean() > 0.95
     assert (held.levels(grams + np.uint64(1)) > 0).mean() < 0.05
-    assert language_model.lowest_level(np.array([0, 800, 80]), 10**6) == 1
-    assert language_model.lowest_level(np.array([0, 800, 80]), 250) == 2
     train = F.coalesce(F.col("doc_id") % 3 != 0, F.lit(True))
     split = lambda t: [*re.findall(r"[^ \t-\r]+", (t or "").lower()), None]
     rows = docs.collect()
@@ -121,6 +119,12 @@ def test_word_model_and_filter(docs, nothing):
     assert language_model.score_texts(nothing, train).count() == 0
 
 
+def test_scores_do_not_depend_on_the_number_of_blocks(docs):
+    few, many = (sorted(r.score for r in language_model.score_texts(docs, F.lit(True), block_bytes=size).collect())
+                 for size in (language_model.BLOCK_BYTES, 100))
+    assert few == pytest.approx(many, rel=0.01)
+
+
 def test_top_k_with_ties(spark):
     rng = random.Random(2)
     rows = [(i, [rng.choice([-0.5, 0.0, 0.25, 1.0]) for _ in range(4)]) for i in range(300)]

@@ -1,14 +1,19 @@
-"""Score texts with a word-pair language model held in a Bloom filter.
-
-Spark counts all words and neighbouring pairs of the training texts. Counts
-are quantised to powers of two, and the filter holds one entry for each level
-that an n-gram reaches. It is broadcast, and so bounded: in a corpus whose
-n-grams would not fit, the rarest stay out. A worker reads a count back by testing level after level until one is missing, and mixes the
-pair's relative frequency with the smoothed frequency of the word. The weight
-of the mixture depends on how often the first word was seen.
-
-Exact word counts for the plain word model come from the same tables: frequent
-words by lookup, the rest by a join.
+"""Score texts with a word-pair language model held in blocks of a Bloom filter.
+
+Texts are packed into parts. Each part sends its distinct words and
+neighbouring pairs, with their counts in the training texts, to the block that
+their hash names. A block adds up the counts, quantises them to powers of two,
+and holds one entry for each level that an n-gram reaches. It answers every
+part with the levels of the n-grams that the part sent. All n-grams but pairs seen once are held:
+the number of blocks grows with the texts, the size of a block does not.
+
+The model mixes a pair's relative frequency with the smoothed frequency of the
+word. The weight of the mixture depends on how often the first word was seen. A
+token's probability so depends on three levels alone, and a text is scored from
+the number of its tokens with each combination. The same numbers, summed over
+all training texts, set the weights.
+
+The blocks also answer with exact word counts, for the plain word model.
 """
 
 from __future__ import annotations
@@ -20,18 +25,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.llm.text import SubstringHash, lower, map_texts, mix, not_space, per_text, slices, text_bytes, word_spans
+from tidemark.llm.text import SubstringHash, lower, mix, not_space, per_text, slices, text_bytes, word_spans
 from tidemark.session import cut_lineage
 
+BITS_PER_ENTRY = 24
+PROBES = 6
 MIN_PAIRS = 2
-BITS_PER_ENTRY = 10
-PROBES = 4
-MAX_FILTER_BYTES = 128 << 20
-LEVELS = 40
-LOOKUP_WORDS = 1 << 20
 WEIGHT_SAMPLE = 400
-_FLUSH_TOKENS = 3_000_000
+LEVELS = 40
+PART_BYTES = 12 << 20
+BLOCK_BYTES = 16 << 20
+_ROW_BYTES = 16
+_SHIFT = 1 << 15  # codes are kept in two bytes
 _END = np.uint64(0x5851F42D4C957F2D)
 _LEVEL, _PROBE = 0xA24BAED4963EE407, 0x9FB21C651E98DF25
 
@@ -47,11 +54,11 @@ def tokens(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def pairs(words: np.ndarray, of_text: np.ndarray) -> np.ndarray:
     """Hash of each token with the one before it; the first of a text follows
-    an end mark."""
+    an end mark. 48 bits tell billions of pairs apart, and zeros cost no room."""
     before = np.empty_like(words)
     before[1:] = words[:-1]
     before[of_text[:-1]] = _END
-    return mix(before * np.uint64(3) + words)
+    return mix(before * np.uint64(3) + words) & ~np.uint64(0xFFFF)
 
 
 def _bucket(grams: np.ndarray, buckets: int) -> np.ndarray:
@@ -107,197 +114,221 @@ _VALUE = np.append(0.0, (1.5 * 2.0 ** np.arange(LEVELS)) - 0.5)
 
 @dataclass
 class PairModel:
-    """``weights`` of the pair frequency, by level of the first word."""
+    """Probability of a token from three levels: of the word before it, of the
+    pair and of the word, as one code. ``weights`` of the pair frequency, by
+    level of the first word."""
 
-    counts: CountFilter
     total: int
     distinct: int
     weights: np.ndarray
 
-    def parts(self, words: np.ndarray, of_text: np.ndarray, own: float = 0.0):
+    def parts(self, codes: np.ndarray, own: float = 0.0):
         """Smoothed word frequency, pair frequency, and level of the first
-        word for each token; ``own`` is taken off the counts of pairs."""
-        unique, back = np.unique(words, return_inverse=True)
-        level = self.counts.levels(unique)[back]
-        before = np.empty_like(level)
-        before[1:] = level[:-1]
-        before[of_text[:-1]] = self.counts.levels(np.array([_END]))[0]
-        word = (_VALUE[level] + 1) / (self.total + self.distinct + 1)
-        pair = np.maximum(_VALUE[self.counts.levels(pairs(words, of_text))] - own, 0)
+        word for each code; ``own`` is taken off the counts of pairs."""
+        before, pair, word = np.unravel_index(codes, (LEVELS,) * 3)
+        word = (_VALUE[word] + 1) / (self.total + self.distinct + 1)
+        pair = np.maximum(_VALUE[pair] - own, 0)
         return word, np.minimum(pair / np.maximum(_VALUE[before] - own, 1), 1), before
 
-    def fit_weights(self, data: np.ndarray, borders: np.ndarray, steps: int = 30) -> None:
-        """Deleted interpolation: on training texts, with each token's own
-        occurrence taken off, by expectation-maximisation."""
-        word, pair, before = self.parts(*tokens(data, borders), own=1.0)
+    def fit_weights(self, codes: np.ndarray, times: np.ndarray, steps: int = 30) -> None:
+        """Deleted interpolation: on the training tokens, ``times`` of each
+        code, with each token's own occurrence taken off, by
+        expectation-maximisation."""
+        word, pair, before = self.parts(codes, own=1.0)
+        seen = np.bincount(before, times, len(self.weights))
         for _ in range(steps):
             share = self.weights[before] * pair
             share /= share + (1 - self.weights[before]) * word
-            seen = np.bincount(before, minlength=len(self.weights))
-            self.weights = (np.bincount(before, share, len(self.weights)) + 0.1) / (seen + 1)
+            self.weights = (np.bincount(before, share * times, len(self.weights)) + 0.1) / (seen + 1)
         self.weights[0] = 0
 
-    def __call__(self, words: np.ndarray, of_text: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text."""
-        word, pair, before = self.parts(words, of_text)
+    def __call__(self, codes: np.ndarray) -> np.ndarray:
+        """Log10 probability of a token of each code."""
+        word, pair, before = self.parts(codes)
         weight = self.weights[before]
-        return np.add.reduceat(np.log10(weight * pair + (1 - weight) * word), of_text[:-1])
+        return np.log10(weight * pair + (1 - weight) * word)
 
 
-def _count(buckets: int):
-    def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for order, grams in enumerate(map(np.concatenate, zip(*held, strict=True)), 1):
-            grams, counts = np.unique(grams, return_counts=True)
-            cut = np.searchsorted(_bucket(grams, buckets), np.arange(buckets + 1))
-            part = lambda x, cut=cut: pa.array([x[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(buckets), pa.int32()), pa.array([order] * buckets, pa.int32()), part(grams), part(counts.astype("<i4"))],
-                names=["bucket", "n", "grams", "counts"])
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``PART_BYTES`` of text, each as one compressed
+    Arrow stream."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for part in slices(batches, "text"):
-            words, of_text = tokens(*text_bytes(part.column("text")))
-            held.append((words, pairs(words, of_text)))
-            size += len(words)
-            if size >= _FLUSH_TOKENS:
-                yield from flush(held)
-                held, size = [], 0
-        if held:
-            yield from flush(held)
+    def packed(held: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for part in held:
+                stream.write_batch(part)
+        return pa.RecordBatch.from_arrays([pa.array([size], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["bytes", "rows"])
 
-    return run
+    held, size = [], 0
+    for part in slices(batches, "__text"):
+        held.append(part)
+        size += int(text_bytes(part.column("__text"))[1][-1]) + _ROW_BYTES * part.num_rows
+        if size >= PART_BYTES:
+            yield packed(held, size)
+            held, size = [], 0
+    if held:
+        yield packed(held, size)
+
+
+def _distinct(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and the sums of their counts."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    new = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    return grams[new], np.add.reduceat(counts[order], new) if len(new) else counts[:0]
 
 
-def _merge_counts(table: pa.Table) -> pa.Table:
-    n = table.column("n").to_numpy()
-    merged = []
-    for order in (1, 2):
-        rows = table.filter(pa.array(n == order))
-        grams = np.frombuffer(b"".join(rows.column("grams").to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), "<i4")
-        sort = np.argsort(grams)
-        grams = grams[sort]
-        new = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
-        merged.append((grams[new], np.add.reduceat(counts[sort].astype(np.int64), new) if len(new) else np.zeros(0, np.int64)))
-    (words, counts), (pair, pair_counts) = merged
-    often = pair_counts >= MIN_PAIRS
-    pair, pair_counts = pair[often], pair_counts[often]
-    levels = np.bincount(np.frexp(np.concatenate([counts, pair_counts]).astype(float))[1], minlength=LEVELS)
-    return pa.table({"bucket": table.column("bucket")[:1], "total": [int(counts.sum())], "distinct": [len(words)],
-                     "levels": pa.array([levels.tolist()], pa.list_(pa.int64())),
-                     "words": [words.tobytes()], "counts": [counts.tobytes()],
-                     "pairs": [pair.tobytes()], "pair_counts": [pair_counts.tobytes()]})
-
-
-def lowest_level(levels: np.ndarray, max_bytes: int) -> int:
-    """The lowest level from which on all n-grams fit into the filter;
-    ``levels`` has the number of n-grams that end at each level."""
-    entries = np.cumsum((levels * np.arange(len(levels)))[::-1])[::-1]
-    return int(np.argmax(np.append(entries, 0) * BITS_PER_ENTRY <= 8 * max_bytes)) or 1
-
-
-def _filter_parts(lowest: int):
+def _to_planes(grams: np.ndarray) -> bytes:
+    """All first bytes, all second bytes and so on: the leading ones of sorted
+    hashes hardly change, and compress well side by side."""
+    return grams.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _send(blocks: int):
+    """Each part's distinct n-grams by block, with their counts in its
+    training texts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for row in batch.select(["words", "pairs", "counts", "pair_counts"]).to_pylist():
-                grams = np.frombuffer(row["words"] + row["pairs"], np.uint64)
-                counts = np.frombuffer(row["counts"] + row["pair_counts"], np.int64)
-                often = counts >= 1 << (lowest - 1)
-                parts.append(filter_part(grams[often], counts[often]))
-            yield pa.RecordBatch.from_arrays([batch.column("bucket"), pa.array(parts, pa.binary())], names=["bucket", "part"])
+            for part, rows in zip(batch.column("part"), batch.column("rows"), strict=True):
+                held = []
+                for texts in pa.ipc.open_stream(rows.as_buffer()):
+                    words, of_text = tokens(*text_bytes(texts.column("__text")))
+                    train = texts.column("__train").to_numpy(zero_copy_only=False)
+                    held.append((words, pairs(words, of_text), np.repeat(train, np.diff(of_text))))
+                train = np.concatenate([x[2] for x in held]).astype(np.int32)
+                columns = [pa.array(range(blocks), pa.int32()), pa.array([part.as_py()] * blocks, pa.int64())]
+                for n in (0, 1):
+                    grams, counts = _distinct(np.concatenate([x[n] for x in held]), train)
+                    cut = np.searchsorted(_bucket(grams, blocks), np.arange(blocks + 1))
+                    for x, to_bytes in ((grams, _to_planes), (counts.astype("<i4"), np.ndarray.tobytes)):
+                        columns.append(pa.array([to_bytes(x[a:b]) for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "part", "words", "word_counts", "pairs", "pair_counts"])
 
     return run
 
 
-def _as_rows(most: int | None = None):
-    """(word, count) rows from merged buckets; only the ``most`` frequent of each."""
+def _answer(table: pa.Table) -> pa.Table:
+    """Build one block and look up what each part sent to it. The first answer
+    carries the block's number of training tokens and of distinct words."""
+    sent = {n: table.column(n).to_pylist() for n in ("words", "word_counts", "pairs", "pair_counts")}
+    asked = [[_from_planes(x) for x in sent[n]] for n in ("words", "pairs")]
+    (words, counts), (pair, pair_counts) = (
+        _distinct(np.concatenate(grams), np.frombuffer(b"".join(sent[n]), "<i4").astype(np.int64))
+        for grams, n in zip(asked, ("word_counts", "pair_counts"), strict=True))
+    grams, all_counts = np.concatenate([words, pair]), np.concatenate([counts, np.where(pair_counts < MIN_PAIRS, 0, pair_counts)])
+    held = CountFilter.of([filter_part(grams[all_counts > 0], all_counts[all_counts > 0])])
+    levels = lambda x: held.levels(x).astype(np.uint8).tobytes()
+    once = lambda x: pa.array([int(x)] + [0] * (table.num_rows - 1), pa.int64())
+    return pa.table({
+        "part": table.column("part"), "block": table.column("block"),
+        "counts": pa.array([counts[np.searchsorted(words, x)].tobytes() for x in asked[0]], pa.binary()),
+        "words": pa.array([levels(x) for x in asked[0]], pa.binary()), "pairs": pa.array([levels(x) for x in asked[1]], pa.binary()),
+        "total": once(counts.sum()), "distinct": once((counts > 0).sum())})
+
+
+def _combine(names: list[str]):
+    """The rows of each part, with the sums of the plain word model and the
+    number of tokens of each code."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, counts in zip(batch.column("words"), batch.column("counts"), strict=True):
-                words, counts = np.frombuffer(words.as_py(), np.int64), np.frombuffer(counts.as_py(), np.int64)
-                if most is not None and len(words) > most:
-                    top = np.argpartition(-counts, most)[:most]
-                    words, counts = words[top], counts[top]
-                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], names=["word", "count"])
+            for rows, answers in zip(batch.column("rows"), batch.column("answers"), strict=True):
+                answers = sorted(answers.as_py(), key=lambda x: x["block"])
+                found = lambda n, kind, answers=answers: np.frombuffer(b"".join(x[n] for x in answers), kind)
+                texts = list(pa.ipc.open_stream(rows.as_buffer()))
+                made = [tokens(*text_bytes(x.column("__text"))) for x in texts]
+                ends = np.cumsum([len(words) for words, _ in made])[:-1]
+                at = np.unique(np.concatenate([words for words, _ in made]), return_inverse=True)[1]
+                counts, word = np.split(found("counts", np.int64)[at], ends), np.split(found("words", np.uint8)[at], ends)
+                at = np.unique(np.concatenate([pairs(*x) for x in made]), return_inverse=True)[1]
+                pair = np.split(found("pairs", np.uint8)[at], ends)
+                for i, part in enumerate(texts):
+                    sums = _sums(made[i][1], counts[i], word[i].astype(np.int64), pair[i])
+                    yield pa.RecordBatch.from_arrays([*part.columns[:-1], sums], names=names)
 
     return run
 
 
-class _Lookup:
-    """Exact counts of frequent words, one per slot; a word that lost its slot
-    to a more frequent one counts as rare."""
+def _sums(of_text: np.ndarray, counts: np.ndarray, word: np.ndarray, pair: np.ndarray) -> pa.StructArray:
+    first, n = of_text[:-1], len(of_text) - 1
+    before = np.empty_like(word)
+    before[1:] = word[:-1]
+    before[first] = word[-1]  # an end mark, as before every text
+    key, times = np.unique(np.ravel_multi_index((np.repeat(np.arange(n), np.diff(of_text)), before, pair, word), (n, *(LEVELS,) * 3)), return_counts=True)
+    again = -(-times // 127)  # a code with more tokens than a byte can tell stands several times
+    key, times = np.repeat(key, again), np.repeat(times - 127 * (again - 1), again)
+    times[np.diff(key, append=-1) == 0] = 127
+    cut = pa.array(np.searchsorted(key, np.arange(n + 1) * LEVELS**3), pa.int32())
+    lists = [pa.ListArray.from_arrays(cut, pa.array(x)) for x in ((key % LEVELS**3 - _SHIFT).astype(np.int16), times.astype(np.int8))]
+    columns = [np.diff(of_text), np.add.reduceat((counts > 0).astype(np.int64), first), np.add.reduceat(np.log10(counts + 1.0), first)]
+    return pa.StructArray.from_arrays([*map(pa.array, columns), *lists], names=["n_tokens", "n_known", "logs", "codes", "times"])
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray):
-        order = np.argsort(counts, kind="stable")
-        self.shift = np.uint64(64 - max(1, int(2 * len(words)).bit_length()))
-        slot = words[order] >> self.shift
-        self.words, self.counts = (np.zeros(1 << (64 - int(self.shift)), t) for t in (np.uint64, np.int64))
-        self.words[slot], self.counts[slot] = words[order], counts[order]
 
-    def __call__(self, words: np.ndarray) -> np.ndarray:
-        slot = words >> self.shift
-        return np.where(self.words[slot] == words, self.counts[slot], 0)
+def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros(LEVELS**3)
+    for batch in batches:
+        codes, times = (batch.column(n).flatten().to_numpy() for n in ("codes", "times"))
+        sums += np.bincount(codes.astype(np.int64) + _SHIFT, times, len(sums))
+    codes = np.flatnonzero(sums)
+    yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int32()), pa.array(sums[codes].astype(np.int64))], names=["code", "times"])
 
 
 def score_texts(docs: DataFrame, train_on: Column, text_col: str = "text", keep: list[str] | None = None,
-                max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (plain
     word model, add-one smoothing) and ``score`` (pair model), both as log10
     probability of the whole text, learned from the rows that ``train_on``
     selects.
 
     A NULL or empty text is its end mark alone. Without training rows every
-    token is unknown. Pairs seen once stay out of the filter, as do the rarest
-    n-grams beyond ``max_filter_bytes``; the plain model counts every word. The
-    mixture weights come from ``WEIGHT_SAMPLE`` training texts.
+    token is unknown. A block of the filter serves at most ``block_bytes`` of
+    text on average.
     """
     spark = docs.sparkSession
     keep = list(keep or docs.columns)
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    training = docs.filter(train_on).select(text.alias("text"))
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = cut_lineage(training.mapInArrow(_count(buckets), "bucket int, n int, grams binary, counts binary").groupBy("bucket").applyInArrow(
-        _merge_counts, "bucket int, total long, distinct long, levels array<long>, words binary, counts binary, pairs binary, pair_counts binary"))
-
-    sizes = counted.select("total", "distinct", "levels").collect()
-    total, distinct = (sum(r[c] for r in sizes) for c in ("total", "distinct"))
-    lowest = lowest_level(sum((np.array(r["levels"]) for r in sizes), np.zeros(LEVELS, np.int64)), max_filter_bytes)
-    made = counted.select("bucket", "words", "counts", "pairs", "pair_counts").mapInArrow(_filter_parts(lowest), "bucket int, part binary").toArrow()
-    held = dict(zip(made.column("bucket").to_pylist(), made.column("part"), strict=True))
-    empty = filter_part(np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    parts = [held[b].as_buffer() if b in held else empty for b in range(buckets)]
-    model = PairModel(CountFilter.of(parts), total, distinct, np.full(LEVELS + 1, 0.3))
-    sample = training.orderBy(F.xxhash64("text"), "text").limit(WEIGHT_SAMPLE).toArrow()
-    model.fit_weights(*text_bytes(sample.column("text").combine_chunks()))
-    known = counted.select("words", "counts").mapInArrow(_as_rows(-(-LOOKUP_WORDS // buckets)), "word long, count long").toArrow()
-    lookup = _Lookup(known.column("word").to_numpy().view(np.uint64), known.column("count").to_numpy())
-    shared = spark.sparkContext.broadcast((model, lookup))
-
-    def compute(data: np.ndarray, borders: np.ndarray) -> list[dict]:
-        model, lookup = shared.value
-        words, of_text = tokens(data, borders)
-        count = lookup(words)
-        first = of_text[:-1]
-        logs, seen = np.add.reduceat(np.log10(count + 1.0), first), np.add.reduceat((count > 0).astype(np.int64), first)
-        rare = np.flatnonzero(count == 0)
-        cut, rare = np.searchsorted(rare, of_text), words[rare].view(np.int64)
-        columns = [np.diff(of_text), seen, logs, model(words, of_text)]
-        lists = pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(rare))
-        return pa.StructArray.from_arrays([*map(pa.array, columns), lists], names=["n_tokens", "n_known", "logs", "score", "rare"])
-
-    scored = map_texts(docs, text_col, "__lm", "struct<n_tokens:long,n_known:long,logs:double,score:double,rare:array<long>>", compute, keep)
-    scored = cut_lineage(scored.withColumn("__row", F.monotonically_increasing_id()))
-    counts = counted.select("words", "counts").mapInArrow(_as_rows(), "word long, count long")
-    others = scored.select("__row", F.explode("__lm.rare").alias("word")).join(counts, "word").groupBy("__row").agg(
-        F.sum(F.log10(F.col("count") + 1)).alias("__logs"), F.count("*").alias("__known"))
+    src = docs.select(*[F.col(f"`{c}`") for c in keep], F.coalesce(train_on, F.lit(False)).alias("__train"),
+                      F.col(f"`{text_col}`").cast("string").alias("__text"))
+    parts = cut_lineage(src.mapInArrow(_pack, "bytes long, rows binary").withColumn("part", F.monotonically_increasing_id()))
+    size = parts.agg(F.sum("bytes")).first()[0] or 0
+    blocks = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // block_bytes))
+    sent = parts.select("part", "rows").mapInArrow(
+        _send(blocks), "block int, part long, words binary, word_counts binary, pairs binary, pair_counts binary")
+    answers = cut_lineage(sent.groupBy("block").applyInArrow(
+        _answer, "part long, block int, counts binary, words binary, pairs binary, total long, distinct long"))
+    total, distinct = (x or 0 for x in answers.agg(F.sum("total"), F.sum("distinct")).first())
+
+    by_part = answers.groupBy("part").agg(F.collect_list(F.struct("block", "counts", "words", "pairs")).alias("answers"))
+    sums = T._parse_datatype_string("struct<n_tokens:long,n_known:long,logs:double,codes:array<short>,times:array<byte>>")
+    schema = T.StructType([*src.schema.fields[:-1], T.StructField("__lm", sums)])
+    found = cut_lineage(parts.join(by_part, "part").select("rows", "answers").mapInArrow(_combine(schema.names), schema))
+
+    model = PairModel(total, distinct, np.full(LEVELS, 0.3))
+    seen = found.filter("__train").orderBy(F.xxhash64("__lm.codes")).limit(WEIGHT_SAMPLE).select("__lm.codes", "__lm.times").mapInArrow(_count_codes, "code int, times long").groupBy("code").agg(
+        F.sum("times").alias("times")).orderBy("code").toArrow()
+    model.fit_weights(seen.column("code").to_numpy(), seen.column("times").to_numpy())
+    logs = model(np.arange(LEVELS**3))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                codes, times = batch.column("codes"), batch.column("times")
+                each = logs[codes.flatten().to_numpy().astype(np.int64) + _SHIFT] * times.flatten().to_numpy()
+                first = codes.offsets.to_numpy()[:-1] - codes.offsets[0].as_py()
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(np.add.reduceat(each, first))], names=names)
+
     norm = float(np.log10(total + distinct + 1))
-    return scored.join(others, "__row", "left").select(
-        *keep, "__lm.n_tokens", (F.col("__lm.n_known") + F.coalesce("__known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("__lm.logs") + F.coalesce("__logs", F.lit(0.0)) - F.col("__lm.n_tokens") * norm).alias("base_score"), "__lm.score")
+    known = found.select(
+        *[F.col(f"`{c}`") for c in keep], "__lm.n_tokens", "__lm.n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("__lm.logs") - F.col("__lm.n_tokens") * norm).alias("base_score"), "__lm.codes", "__lm.times")
+    schema = T.StructType([*known.schema.fields[:-2], T.StructField("score", T.DoubleType())])
+    names = schema.names
+    return known.mapInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
