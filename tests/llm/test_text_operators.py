@@ -125,6 +125,18 @@ def test_scores_do_not_depend_on_the_number_of_blocks(docs):
     assert few == pytest.approx(many, rel=0.01)
 
 
+def test_pairs_seen_once_count(spark):
+    rng = random.Random(8)
+    passage = words(rng, 200, 2000)  # shared by all, so that pairs are worth heeding
+    rows = [(i, f"{words(rng, 200, 2000)} {passage}") for i in range(60)]
+    once = rows[7][1].split()[50:90]
+    mixed = rng.sample(once, len(once))
+    df = spark.createDataFrame([*rows, (100, " ".join(once)), (101, " ".join(mixed))], "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_texts(df, F.col("doc_id") < 100).collect()}
+    assert found[100].base_score == pytest.approx(found[101].base_score)
+    assert found[100].score > found[101].score + 10
+
+
 def test_top_k_with_ties(spark):
     rng = random.Random(2)
     rows = [(i, [rng.choice([-0.5, 0.0, 0.25, 1.0]) for _ in range(4)]) for i in range(300)]

@@ -4,7 +4,7 @@ Texts are packed into parts. Each part sends its distinct words and
 neighbouring pairs, with their counts in the training texts, to the block that
 their hash names. A block adds up the counts, quantises them to powers of two,
 and holds one entry for each level that an n-gram reaches. It answers every
-part with the levels of the n-grams that the part sent. All n-grams but pairs seen once are held:
+part with the levels of the n-grams that the part sent. All n-grams are held:
 the number of blocks grows with the texts, the size of a block does not.
 
 The model mixes a pair's relative frequency with the smoothed frequency of the
@@ -32,7 +32,6 @@ from tidemark.session import cut_lineage
 
 BITS_PER_ENTRY = 24
 PROBES = 6
-MIN_PAIRS = 2
 WEIGHT_SAMPLE = 400
 LEVELS = 40
 PART_BYTES = 12 << 20
@@ -221,7 +220,7 @@ def _answer(table: pa.Table) -> pa.Table:
     (words, counts), (pair, pair_counts) = (
         _distinct(np.concatenate(grams), np.frombuffer(b"".join(sent[n]), "<i4").astype(np.int64))
         for grams, n in zip(asked, ("word_counts", "pair_counts"), strict=True))
-    grams, all_counts = np.concatenate([words, pair]), np.concatenate([counts, np.where(pair_counts < MIN_PAIRS, 0, pair_counts)])
+    grams, all_counts = np.concatenate([words, pair]), np.concatenate([counts, pair_counts])
     held = CountFilter.of([filter_part(grams[all_counts > 0], all_counts[all_counts > 0])])
     levels = lambda x: held.levels(x).astype(np.uint8).tobytes()
     once = lambda x: pa.array([int(x)] + [0] * (table.num_rows - 1), pa.int64())
