@@ -137,6 +137,24 @@ def test_pairs_seen_once_count(spark):
     assert found[100].score > found[101].score + 10
 
 
+def test_mixture_weights_heed_all_training_texts(spark):
+    rng = random.Random(9)
+    rows = [(i, words(rng, 150, 300)) for i in range(40)]
+    df = spark.createDataFrame([*rows, *[(100 + i, "copy of one text") for i in range(900)]], "doc_id long, text string")
+    split = [[*t.split(), None] for (t,) in df.select("text").collect()]
+    single, double = Counter(w for t in split for w in t), Counter(p for t in split for p in zip([None, *t], t))
+    level = lambda n: int(n).bit_length()
+    codes = Counter((level(single[a]) * language_model.LEVELS + level(double[a, b])) * language_model.LEVELS + level(single[b])
+                    for t in split for a, b in zip([None, *t], t))
+    model = language_model.PairModel(sum(single.values()), len(single), np.full(language_model.LEVELS, 0.3))
+    model.fit_weights(np.array([*codes]), np.array([*codes.values()]))
+    for r in language_model.score_texts(df, F.lit(True)).filter("doc_id < 40").collect():
+        t = [*r.text.split(), None]
+        of = [(level(single[a]) * language_model.LEVELS + level(double[a, b])) * language_model.LEVELS + level(single[b])
+              for a, b in zip([None, *t], t)]
+        assert r.score == pytest.approx(model(np.array(of)).sum(), rel=0.02)
+
+
 def test_top_k_with_ties(spark):
     rng = random.Random(2)
     rows = [(i, [rng.choice([-0.5, 0.0, 0.25, 1.0]) for _ in range(4)]) for i in range(300)]

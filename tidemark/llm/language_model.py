@@ -32,7 +32,6 @@ from tidemark.session import cut_lineage
 
 BITS_PER_ENTRY = 24
 PROBES = 6
-WEIGHT_SAMPLE = 400
 LEVELS = 40
 PART_BYTES = 12 << 20
 BLOCK_BYTES = 16 << 20
@@ -308,7 +307,7 @@ def score_texts(docs: DataFrame, train_on: Column, text_col: str = "text", keep:
     found = cut_lineage(parts.join(by_part, "part").select("rows", "answers").mapInArrow(_combine(schema.names), schema))
 
     model = PairModel(total, distinct, np.full(LEVELS, 0.3))
-    seen = found.filter("__train").orderBy(F.xxhash64("__lm.codes")).limit(WEIGHT_SAMPLE).select("__lm.codes", "__lm.times").mapInArrow(_count_codes, "code int, times long").groupBy("code").agg(
+    seen = found.filter("__train").select("__lm.codes", "__lm.times").mapInArrow(_count_codes, "code int, times long").groupBy("code").agg(
         F.sum("times").alias("times")).orderBy("code").toArrow()
     model.fit_weights(seen.column("code").to_numpy(), seen.column("times").to_numpy())
     logs = model(np.arange(LEVELS**3))
