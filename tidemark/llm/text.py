@@ -131,13 +131,14 @@ def map_texts(docs: DataFrame, text_col: str, out: str, out_type: str,
     from each slice of texts. Only the columns in ``keep`` stay (default: all);
     a column already named ``out`` gives way."""
     keep = [c for c in (docs.columns if keep is None else keep) if c != out]
-    src = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text_col}`").cast("string").alias("__text"))
+    source = "_" * (1 + max(map(len, docs.columns)))  # longer than any name of ``docs``
+    src = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text_col}`").cast("string").alias(source))
     schema = T.StructType([*src.schema.fields[:-1], T.StructField(out, T._parse_datatype_string(out_type))])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "__text"):
-            made = compute(*text_bytes(part.column("__text")))
+        for part in slices(batches, source):
+            made = compute(*text_bytes(part.column(source)))
             if not isinstance(made, pa.Array):  # rows or a NumPy array
                 made = pa.array(made, arrow.field(out).type)
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], names=schema.names)
