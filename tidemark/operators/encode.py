@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.stats import moments, quantiles
@@ -39,6 +39,19 @@ class OneHotModel:
     def _indicators(self, col: str):
         return [(f"{col}_{'nan' if v is None else v}", v) for v in self.vocab[col][1:]]
 
+    def vector(self) -> Column:
+        """All indicators as one array of doubles, in the order of
+        ``output_cols``; its plan does not grow with the categories."""
+        parts = []
+        for name, values in self.vocab.items():
+            width, known = max(len(values) - 1, 0), [v for v in values if v is not None]
+            at = F.array_position(F.lit(known), col(name).cast("string")) if known else F.lit(0)
+            at = F.coalesce(at, F.lit(len(values) if None in values else 0)).cast("int")
+            zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+            parts.append(F.when(at > 1, F.concat(zeros(at - 2), F.array(F.lit(1.0)), zeros(F.lit(width + 1) - at)))
+                         .otherwise(zeros(F.lit(width))))
+        return F.concat(*parts) if parts else F.array().cast("array<double>")
+
     def transform(self, df: DataFrame) -> DataFrame:
         keep = [c for c in df.columns if c not in self.vocab]
         new = []

@@ -6,7 +6,8 @@ column into account so statistics come from the rows the recipe intends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.derive import extract_prefix, extract_title, key_frequency
 from tidemark.operators.encode import OneHot, Scaler
@@ -46,7 +47,21 @@ def model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest with the 70/15/15 stratified split, seed 42."""
-    return stratified_split(manifest(spark, data_dir), "survived", "passenger_id", SEED)
+    return split_rows(manifest(spark, data_dir))
+
+
+def split_rows(df: DataFrame) -> DataFrame:
+    """The 70/15/15 stratified split, seed 42."""
+    return stratified_split(df, "survived", "passenger_id", SEED)
+
+
+def elderly_solo() -> Column:
+    """Third-class men over 60 travelling alone who embarked at S; a NULL in
+    any tested column never matches."""
+    return (
+        (F.col("pclass") == 3) & (F.col("sex") == "male") & (F.col("sibsp") == 0)
+        & (F.col("parch") == 0) & (F.col("embarked") == "S") & (F.col("age") > 60)
+    )
 
 
 def impute_age_fare(df: DataFrame, scope: str = "per_split") -> DataFrame:

@@ -7,7 +7,7 @@ returns a lazy DataFrame; fitted scalars are computed eagerly along the way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.impute import GroupMedianImputer
@@ -107,18 +107,9 @@ def rows_missing_embarked(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.manifest(spark, data_dir, where=F.col("embarked").isNull())
 
 
-def cohort() -> Column:
-    """Third-class men over 60 travelling alone who embarked at S; a NULL in
-    any tested column never matches."""
-    return (
-        (F.col("pclass") == 3) & (F.col("sex") == "male") & (F.col("sibsp") == 0)
-        & (F.col("parch") == 0) & (F.col("embarked") == "S") & (F.col("age") > 60)
-    )
-
-
 def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Third-class men over 60 travelling alone from S."""
-    return base.manifest(spark, data_dir, where=cohort()).select("passenger_id", "age", "fare")
+    return base.manifest(spark, data_dir, where=base.elderly_solo()).select("passenger_id", "age", "fare")
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -285,7 +276,7 @@ def impute_fare_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_fare_cohort_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing fare filled with the cohort's mean fare within each split."""
     df = base.split_manifest(spark, data_dir)
-    return CohortMeanImputer("fare", cohort(), "per_split").fit(df).transform(df).select(
+    return CohortMeanImputer("fare", base.elderly_solo(), "per_split").fit(df).transform(df).select(
         "passenger_id", "split", "fare")
 
 
@@ -569,10 +560,10 @@ def impute_deck_cluster_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def remaining_nulls_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULLs left per split and column after the staged imputations."""
     from tidemark.operators.impute_knn import KNNCategoryImputer
-    from tidemark.plans import staged
-    df = staged._split(staged.derive(base.manifest(spark, data_dir)))
-    x = staged.impute_per_split(df, from_train=False)
-    x = KNNCategoryImputer("deck", list(staged.DECK_FEATURES)).fit(x).transform(x)
+    from tidemark.plans import recipe
+    df = base.split_rows(base.derive_staged(base.manifest(spark, data_dir)))
+    x = recipe.impute_per_split(df, from_train=False)
+    x = KNNCategoryImputer("deck", list(recipe.DECK_FEATURES)).fit(x).transform(x)
     cols = ["survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked", "home_dest", "title",
             "ticket_count", "deck"]
     counts = x.groupBy("split").agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in cols])
@@ -611,11 +602,12 @@ def staged_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All-numeric prepared rows of every split, written partitioned by split
     and read back."""
-    from tidemark.plans import staged
+    from tidemark.plans import recipe
     from tidemark.session import checkpoint_dir
     from tidemark.sources.sinks import write_table
-    x, prep = staged.prepared(spark, data_dir)
-    out = x.select("passenger_id", "split", "survived", *prep.feature_cols)
+    prep = recipe.Preparation(recipe.STAGED)
+    x = prep.fit(recipe.FilledRows.of_manifest(spark, data_dir))
+    out = recipe.feature_columns(x, prep.feature_cols, prep.feature_cols)
     from tidemark.sources.sinks import fresh_folder
     target = fresh_folder(out_dir or f"{checkpoint_dir(spark).rstrip('/')}/prepared_features")
     write_table(out, target, partition_by=["split"])
@@ -638,9 +630,10 @@ def score_pending(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def select_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven hand-picked features of the notebook recipe, every split."""
-    from tidemark.plans import notebook
-    x, _ = notebook.prepared(spark, data_dir)
-    return notebook.select_model_features(x)
+    from tidemark.plans import recipe
+    prep = recipe.Preparation(recipe.NOTEBOOK)
+    x = prep.fit(recipe.FilledRows.of_manifest(spark, data_dir))
+    return recipe.feature_columns(x, prep.feature_cols, recipe.MODEL_FEATURES)
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -668,6 +661,20 @@ def notebook_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def recipe_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notebook recipe rerun with each alternative treatment of fare and
+    deck, and its change in accuracy."""
+    from tidemark.plans import notebook
+    return notebook.compare_treatments(spark, data_dir)
+
+
+def cross_validate_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold quality of the staged recipe, every step learned anew without
+    the fold being scored."""
+    from tidemark.plans import staged
+    return staged.cross_validate(spark, data_dir)
+
+
 def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapiro-Wilk W per numeric feature over all rows; p from a hash sample
     of at most 5,000."""

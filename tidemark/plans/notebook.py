@@ -1,5 +1,5 @@
 """The notebook recipe: raw manifest to a grid-searched logistic model on
-eleven hand-picked features.
+eleven hand-picked features, and its author's other treatments.
 
 As the staged recipe up to scaling, except that missing fares take the
 mean fare of the elderly-solo cohort within each split and destinations
@@ -12,32 +12,33 @@ is a balanced L2 logistic regression with C = 1 on the hand-picked features.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.select import boruta, correlation_prune, lasso_importance, mutual_information, variance_threshold
 from tidemark.operators.split import assign_folds
-from tidemark.operators.train import grid_search, train_logistic
-from tidemark.plans import staged
+from tidemark.operators.train import LogisticFit, grid_search, train_logistic
+from tidemark.plans.recipe import (
+    FARE_BANDS, MODEL_FEATURES, NOTEBOOK, FilledRows, Preparation, Recipe, balance, feature_columns, holdout_metrics,
+)
 from tidemark.session import checkpoint_dir, cut_lineage
 from tidemark.sources.sinks import fresh_folder, write_table
 
-# The eleven features the notebook keeps for its model, in its order.
-MODEL_FEATURES = (
-    "sex_male", "age", "sibsp", "parch", "ticket_count", "fare", "pclass",
-    "title_Mr", "deck_B", "deck_G", "home_dest_Montreal, PQ",
-)
-
-
-def select_model_features(df: DataFrame, features=MODEL_FEATURES, keep=("passenger_id", "split", "survived")) -> DataFrame:
-    """The ordered feature list applied to every split; a feature the
-    encoder did not produce (its value never seen in training) is all zeros."""
-    cols = [F.col(f"`{f}`") if f in df.columns else F.lit(0.0).alias(f) for f in features]
-    return df.select(*[c for c in keep if c in df.columns], *cols)
-
-
-def prepared(spark: SparkSession, data_dir: str):
-    return staged.prepared(spark, data_dir, fare_fill="cohort", frequent_min=11)
+#: The notebook recipe with one treatment of fare or deck changed.
+TRIALS = {
+    "baseline": NOTEBOOK,
+    "log_fare": replace(NOTEBOOK, fare="log"),
+    "winsorize_fare": replace(NOTEBOOK, fare="percentile"),
+    "clip_fare_iqr": replace(NOTEBOOK, fare="iqr"),
+    "clip_fare_sigma": replace(NOTEBOOK, fare="sigma"),
+    "remove_fare_outliers": replace(NOTEBOOK, fare="remove"),
+    "robust_scale": replace(NOTEBOOK, fare_scale="robust"),
+    "fare_quartile_bins": replace(
+        NOTEBOOK, fare="bands", features=tuple(f for f in MODEL_FEATURES if f != "fare") + FARE_BANDS),
+    "impute_deck_cluster_mode": replace(NOTEBOOK, deck="clusters"),
+}
 
 
 def train_folds(balanced: DataFrame, k: int = 5) -> DataFrame:
@@ -50,27 +51,49 @@ def train_folds(balanced: DataFrame, k: int = 5) -> DataFrame:
     return balanced.join(folds, key == F.col("_fid"), "left").drop("_fid")
 
 
-def run(spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: dict | None = None):
-    x, prep = prepared(spark, data_dir)
-    balanced = staged.balance(x, prep)
-    cols = prep.feature_cols
+def train(recipe: Recipe, balanced: DataFrame, names: list[str]) -> LogisticFit:
+    """The balanced L2 logistic model (C = 1) on the recipe's own features."""
+    rows = feature_columns(balanced, names, recipe.features, ["survived"])
+    return train_logistic(rows, recipe.features, "survived", 1.0, "l2", "balanced")
+
+
+def run(spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: dict | None = None) -> tuple[DataFrame, dict]:
+    """The whole notebook recipe; reports, model and metrics are saved in a new
+    folder under ``out_dir`` (default: the checkpoint folder)."""
+    prep = Preparation(NOTEBOOK)
+    x = prep.fit(FilledRows.of_manifest(spark, data_dir))
+    names, balanced = prep.feature_cols, balance(x)
     target = fresh_folder(out_dir or f"{checkpoint_dir(spark).rstrip('/')}/notebook_model")
-    balanced = cut_lineage(train_folds(balanced))
-    chosen = [f for f in MODEL_FEATURES]
-    model_rows = select_model_features(balanced, chosen, keep=("row_id", "survived", "fold_stratified", "fold_plain"))
-    variance = variance_threshold(balanced, cols, 0.01)
-    mi = mutual_information(balanced, cols, "survived")
-    lasso = lasso_importance(balanced, cols, "survived", "fold_plain")
-    ranks = boruta(balanced.withColumnRenamed("row_id", "_rid"), cols, "survived", "_rid")
+    rows = cut_lineage(feature_columns(train_folds(balanced), names, names, ["row_id", "survived", "fold_stratified", "fold_plain"]))
+    variance = variance_threshold(rows, names, 0.01)
+    mi = mutual_information(rows, names, "survived")
+    lasso = lasso_importance(rows, names, "survived", "fold_plain")
+    ranks = boruta(rows, names, "survived", "row_id")
     report = (mi.join(lasso.select("feature", F.col("importance").alias("lasso")), "feature", "full")
               .join(ranks.select("feature", F.col("rank").alias("boruta_rank")), "feature", "full")
               .join(variance.select("feature", "variance"), "feature", "full"))
     write_table(report, f"{target}/importance_report")
-    write_table(correlation_prune(balanced, cols, "survived", 0.8), f"{target}/correlation_prune")
-    search = grid_search(model_rows, chosen, "survived", "fold_stratified", **(grid or {}))
+    write_table(correlation_prune(rows, names, "survived", 0.8), f"{target}/correlation_prune")
+    chosen = [f for f in MODEL_FEATURES if f in names]  # others are zero in every training row
+    search = grid_search(rows, chosen, "survived", "fold_stratified", **(grid or {}))
     write_table(search, f"{target}/grid_search")
-    fit = train_logistic(model_rows, chosen, "survived", 1.0, "l2", "balanced")
+    fit = train(NOTEBOOK, balanced, names)
     fit.save(f"{target}/model")
-    result = staged.holdout_metrics(fit, select_model_features(x, chosen))
-    write_table(result, f"{target}/metrics")
+    write_table(holdout_metrics(fit, x, names), f"{target}/metrics")
     return spark.read.parquet(f"{target}/metrics"), {"fit": fit, "grid": search}
+
+
+def compare_treatments(spark: SparkSession, data_dir: str, trials: dict[str, Recipe] | None = None) -> DataFrame:
+    """Rows, accuracy and ROC AUC per recipe and holdout split, and the change
+    in accuracy from ``baseline``. All recipes share one split and the steps
+    before their own treatment."""
+    filled, results = FilledRows.of_manifest(spark, data_dir), None
+    for name, recipe in (trials or TRIALS).items():
+        prep = Preparation(recipe)
+        x = prep.fit(filled)
+        fit = train(recipe, balance(x), prep.feature_cols)
+        found = cut_lineage(holdout_metrics(fit, x, prep.feature_cols)).withColumn("recipe", F.lit(name))
+        results = found if results is None else results.unionByName(found)
+    plain = results.filter(F.col("recipe") == "baseline").select("split", F.col("accuracy").alias("plain"))
+    return results.join(F.broadcast(plain), "split", "left").select(
+        "recipe", "split", "rows", "accuracy", "roc_auc", (F.col("accuracy") - F.col("plain")).alias("accuracy_change"))
