@@ -1,10 +1,12 @@
 """Ranks and running totals without a single-partition window.
 
 A window partitioned only by a label or a run would sort all of its rows in
-one task. Instead, values are cut into fine buckets, each bucket is totalled
-(a small table), the bucket totals are prefix-summed, and the fine window
-runs within (group, bucket) only, offset by the totals of earlier buckets.
-Equal values always share a bucket, so ties are never split.
+one task. Instead, values are dealt to buckets, each bucket is totalled (a
+small table), the bucket totals are prefix-summed, and the fine window runs
+within (group, bucket) only, offset by the totals of earlier buckets. Equal
+values always share a bucket, so ties are never split. Buckets of values are
+range partitions, which Spark cuts at sampled quantiles: a few extreme values
+do not crowd the rest into one bucket.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import HASH_BITS, hash60
 from tidemark.functions.tables import join_small
+from tidemark.session import cut_lineage
 
-RANGE_BUCKETS = 4096
+BLOCK_PLACES = 65_536
 
 
 def _bucket_prefix(
@@ -39,53 +42,60 @@ def running_totals(
     order_col: str,
     sums: Sequence[str],
     descending: bool = False,
-    buckets: int = RANGE_BUCKETS,
     position: str | None = None,
 ) -> DataFrame:
     """One row per distinct (keys, order_col) with the summed ``sums`` there,
     ``cum_<c>`` (inclusive running total in the given order) and ``total_<c>``;
     with ``position``, also the 1-based place of the value in that order.
+    Rows with a NULL key or value are left out.
 
     Rows are first aggregated to distinct values, so a value repeated by many
-    rows is one row here. Distinct values are bucketed by equal width over
-    each group's range.
+    rows is one row here.
     """
-    keys = list(keys)
-    agg = df.groupBy(*keys, order_col).agg(*[F.sum(c).alias(c) for c in sums])
-    sums = list(sums)
+    keys, sums = list(keys), list(sums)
+    agg = df.filter(F.col(order_col).isNotNull()).groupBy(*keys, order_col).agg(*[F.sum(c).alias(c) for c in sums])
     if position:
-        agg = agg.withColumn("_distinct", F.lit(1))
-        sums = sums + ["_distinct"]
-    rng = agg.groupBy(*keys).agg(
-        F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi")
-    )
-    if keys:
-        agg = join_small(agg, rng, keys, "inner")
-    else:
-        lo, hi = rng.first()
-        agg = agg.withColumn("_lo", F.lit(lo)).withColumn("_hi", F.lit(hi))
-    span = F.col("_hi") - F.col("_lo")
-    pos = F.when(span > 0, (F.col(order_col) - F.col("_lo")) / span).otherwise(F.lit(0.0))
-    b = F.least(F.floor(pos * buckets).cast("int"), F.lit(buckets - 1))
-    if descending:
-        b = F.lit(buckets - 1) - b
-    agg = agg.withColumn("_bucket", b).drop("_lo", "_hi")
-    prefix = _bucket_prefix(agg, keys, "_bucket", sums)
-    agg = join_small(agg, prefix, keys + ["_bucket"], "inner")
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    w = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+        agg, sums = agg.withColumn("_distinct", F.lit(1)), [*sums, "_distinct"]
+    # written once: the cut points are sampled anew whenever the plan runs
+    agg = cut_lineage(agg.repartitionByRange(*keys, order_col).withColumn("_part", F.spark_partition_id()))
+    agg = join_small(agg, _bucket_prefix(agg, keys, "_part", sums), [*keys, "_part"], "inner")
+    w = Window.partitionBy(*keys, "_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for c in sums:
-        agg = agg.withColumn(f"cum_{c}", F.col(f"_before_{c}") + F.sum(c).over(w))
-    agg = agg.drop("_bucket", *[f"_before_{c}" for c in sums])
+        up = F.col(f"_before_{c}") + F.sum(c).over(w)
+        agg = agg.withColumn(f"cum_{c}", F.col(f"total_{c}") - up + F.col(c) if descending else up)
+    agg = agg.drop("_part", *[f"_before_{c}" for c in sums])
     if position:
         agg = agg.withColumnRenamed("cum__distinct", position).drop("_distinct", "total__distinct")
     return agg
 
 
+def with_neighbours(df: DataFrame, keys: Sequence[str], position: str, values: Sequence[str], reach: int) -> DataFrame:
+    """``df`` with the ``values`` of up to ``reach`` rows before and after each
+    row as arrays of structs ``_before`` and ``_after``, in order of
+    ``position``, which numbers the rows of each group without gaps.
+
+    Groups are cut into blocks (kept as ``_block``), which are longer than
+    ``reach``; rows near a border are copied to the next block, so no join is
+    needed.
+    """
+    block = lambda place: F.floor(place / BLOCK_PLACES)
+    own, held = block(F.col(position)), F.collect_list(F.struct(*values))
+    w = Window.partitionBy(*keys, "_block").orderBy(position)
+    copies = F.array_distinct(F.array(own, block(F.col(position) - reach), block(F.col(position) + reach)))
+    near = df.withColumn("_block", F.explode(copies)).withColumn("_before", held.over(w.rowsBetween(-reach, -1))).withColumn(
+        "_after", held.over(w.rowsBetween(1, reach)))
+    return near.filter(F.col("_block") == own)
+
+
+def renumber(df: DataFrame, keys: Sequence[str], block: str, position: str, out: str) -> DataFrame:
+    """Places ``out`` from 1 without gaps for rows left of a numbered table,
+    whose ``block`` ascends with ``position``."""
+    rows = df.withColumn("_one", F.lit(1))
+    rows = join_small(rows, _bucket_prefix(rows, keys, block, ["_one"]), [*keys, block], "inner")
+    place = F.row_number().over(Window.partitionBy(*keys, block).orderBy(position))
+    return rows.withColumn(out, F.col("_before__one") + place).drop("_one", "_before__one", "total__one")
+
+
 def hash_rank(
     df: DataFrame,
     strata: Sequence[str],

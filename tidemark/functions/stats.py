@@ -1,39 +1,51 @@
-"""Exact statistics fitted in one aggregate and returned as driver scalars.
+"""Exact statistics fitted on whole columns, most of them as driver scalars.
 
-``percentile`` interpolates linearly between order statistics at position
-``p * (n - 1)``; with ``exact=False`` the same calls use ``percentile_approx``,
-whose memory is bounded by its accuracy rather than by the distinct values.
+Quantiles interpolate linearly between order statistics at position
+``p * (n - 1)``. Columns of few distinct values are counted by value in one
+aggregate; of others no task holds all values: running totals over range
+partitions find the ranks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-APPROX_ACCURACY = 10_000
+from tidemark.functions.cumulative import running_totals
 
+#: Distinct values of one group that a task may hold.
+MAX_VALUES = 500_000
 
-def quantile_expr(col: Column, probs: Sequence[float], exact: bool = True) -> Column:
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    if exact:
-        return F.percentile(col, arr)
-    return F.percentile_approx(col, arr, APPROX_ACCURACY)
 
+def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
+                   weight: str | None = None) -> DataFrame:
+    """The quantiles ``probs`` of each column's non-null values as an array of
+    its name, per group ``by`` (without NULLs). Rows count ``weight`` times.
+    NULL where a group has no values."""
+    by, weight = list(by), F.col(weight) if weight else F.lit(1)
+    seen = df.groupBy(*by).agg(*[F.approx_count_distinct(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(cols)])
+    most = seen.agg(*[F.max(f"n{i}") for i in range(len(cols))]).first()
+    few = [c for c, n in zip(cols, most) if (n or 0) <= MAX_VALUES]
+    at = F.array(*[F.lit(float(p)) for p in probs])
+    table = df.groupBy(*by).agg(F.count("*").alias("_rows"), *[F.percentile(F.col(f"`{c}`"), at, weight).alias(c) for c in few])
+    for c in (c for c in cols if c not in few):
+        steps = running_totals(df.select(*by, F.col(f"`{c}`").alias("_x"), weight.alias("_w")), by, "_x", ["_w"])
+        picked = []
+        for p in probs:
+            place = F.lit(float(p)) * (F.col("total__w") - 1)
+            low, high = (F.min(F.when(F.col("cum__w") > edge(place), F.col("_x"))) for edge in (F.floor, F.ceil))
+            picked.append(low + (high - low) * F.max(place - F.floor(place)))
+        found = steps.groupBy(*by).agg(F.array(*picked).cast("array<double>").alias(c))
+        table = table.join(found, by, "left") if by else table.join(F.broadcast(found), F.lit(True), "left")
+    return table.select(*by, *[F.col(f"`{c}`") for c in cols])
 
-def quantiles(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float], exact: bool = True
-) -> dict[str, list[float | None]]:
-    """Quantiles of each column's non-null values, all in one pass."""
-    row = df.agg(
-        *[quantile_expr(F.col(c), probs, exact).alias(c) for c in cols]
-    ).first()
-    out = {}
-    for c in cols:
-        vals = row[c]
-        out[c] = list(vals) if vals is not None else [None] * len(probs)
-    return out
+
+def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Quantiles of each column's non-null values."""
+    row = quantile_table(df, cols, probs).first()
+    return {c: list(v) if v is not None else [None] * len(probs) for c, v in zip(cols, row)}
 
 
 def moments(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, float | None]]:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.stats import quantile_table
 from tidemark.functions.tables import HOT_KEY_ROWS, collect_small, join_small, lookup_join
 
 
@@ -65,8 +66,7 @@ class GroupMedianImputer:
     the fallback.
 
     One aggregate counts (scope, group, value); group medians and the scope
-    fallback are weighted percentiles over that small table, so the data is
-    read once to fit and once to apply.
+    fallback are weighted medians of those counts.
     """
 
     def __init__(self, col: str, by: Sequence[str], scope: str = "per_split", split_col: str = "split"):
@@ -79,18 +79,14 @@ class GroupMedianImputer:
         keyed = counts
         for b in self.by:
             keyed = keyed.filter(F.col(b).isNotNull())
-        groups = keyed.groupBy(*skeys, *self.by).agg(
-            F.percentile(F.when(F.col(c).isNotNull(), F.col(c)), F.lit(0.5), F.col("_n")).alias("_med"),
-            F.sum(F.when(F.col(c).isNull(), F.col("_n")).otherwise(F.lit(0))).alias("_missing"),
-        )
+        group = [*skeys, *self.by]
+        middle = quantile_table(keyed, [c], [0.5], group, "_n").select(*group, F.col(c)[0].alias("_med"))
+        medians = middle.filter(F.col("_med").isNotNull())
+        missing = keyed.filter(F.col(c).isNull()).groupBy(*group).agg(F.sum("_n").alias("_n"))
         known = counts.filter(F.col(c).isNotNull()).select(*skeys, F.col(c).alias("_v"), "_n")
-        extra = groups.filter(F.col("_med").isNotNull() & (F.col("_missing") > 0)).select(
-            *skeys, F.col("_med").alias("_v"), F.col("_missing").alias("_n")
-        )
-        fallback = known.unionByName(extra).groupBy(*skeys).agg(
-            F.percentile(F.col("_v"), F.lit(0.5), F.col("_n")).alias("_fallback")
-        )
-        medians = groups.filter(F.col("_med").isNotNull()).select(*skeys, *self.by, "_med")
+        extra = missing.join(medians, group).select(*skeys, F.col("_med").alias("_v"), "_n")
+        fallback = quantile_table(known.unionByName(extra), ["_v"], [0.5], skeys, "_n").select(
+            *skeys, F.col("_v")[0].alias("_fallback"))
         return GroupMedianModel(self, medians, collect_small(fallback), skeys)
 
 
@@ -127,7 +123,7 @@ class MedianImputer:
 
     def fit(self, df: DataFrame) -> "ScopedFillModel":
         src, skeys = _scope_frame(df, self.scope, self.split_col)
-        stats = src.groupBy(*skeys).agg(*[F.median(F.col(c)).alias(c) for c in self.cols])
+        stats = quantile_table(src, self.cols, [0.5], skeys).select(*skeys, *[F.col(c)[0].alias(c) for c in self.cols])
         return ScopedFillModel(self.cols, skeys, collect_small(stats))
 
 

@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.stats import APPROX_ACCURACY, quantiles
+from tidemark.functions.stats import quantile_table, quantiles
 from tidemark.functions.tables import join_small
 
+#: approx_quantiles are off by at most one rank in this many.
+APPROX_ACCURACY = 10_000
+
 
 def _explode_structs(df: DataFrame, structs: Sequence[Column]) -> DataFrame:
     return df.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
@@ -89,7 +92,7 @@ def null_profile(df: DataFrame, decimals: int = 2) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, linear quartiles and max per column."""
     cols = list(cols) if cols is not None else numeric_columns(df)
-    aggs = []
+    quartiles, aggs = quantiles(df, cols, [0.25, 0.5, 0.75]), []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [
@@ -97,7 +100,6 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
     stats = df.agg(*aggs)
@@ -108,9 +110,9 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
             F.col(f"mean{i}").alias("mean"),
             F.when(F.col(f"n{i}") >= 2, F.col(f"std{i}")).alias("std"),
             F.col(f"min{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("q25"),
-            F.col(f"q{i}")[1].alias("q50"),
-            F.col(f"q{i}")[2].alias("q75"),
+            F.lit(quartiles[c][0]).cast("double").alias("q25"),
+            F.lit(quartiles[c][1]).cast("double").alias("q50"),
+            F.lit(quartiles[c][2]).cast("double").alias("q75"),
             F.col(f"max{i}").alias("max"),
         )
         for i, c in enumerate(cols)
@@ -212,12 +214,10 @@ def group_stats(df: DataFrame, by: Sequence[str], col: str, split_col: str = "sp
     keyed = df
     for b in by:
         keyed = keyed.filter(F.col(b).isNotNull())
-    x = F.col(col)
-    return keyed.groupBy(split_col, *by).agg(
-        F.avg(x).alias(f"mean_{col}"),
-        F.median(x).alias(f"median_{col}"),
-        F.count(x).alias("count"),
-    )
+    x, groups = F.col(col), [split_col, *by]
+    medians = quantile_table(keyed, [col], [0.5], groups).select(*groups, F.col(col)[0].alias(f"median_{col}"))
+    return keyed.groupBy(*groups).agg(F.avg(x).alias(f"mean_{col}"), F.count(x).alias("count")).join(medians, groups, "left").select(
+        *groups, f"mean_{col}", f"median_{col}", "count")
 
 
 def target_rate(
