@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.stats import quantile_table
 from tidemark.functions.tables import HOT_KEY_ROWS, collect_small, join_small, lookup_join
+from tidemark.session import cut_lineage
 
 
 def _scope_frame(df: DataFrame, scope: str, split_col: str) -> tuple[DataFrame, list[str]]:
@@ -75,7 +76,7 @@ class GroupMedianImputer:
     def fit(self, df: DataFrame) -> "GroupMedianModel":
         src, skeys = _scope_frame(df, self.scope, self.split_col)
         c = self.col
-        counts = src.groupBy(*skeys, *self.by, c).agg(F.count(F.lit(1)).alias("_n"))
+        counts = cut_lineage(src.groupBy(*skeys, *self.by, c).agg(F.count(F.lit(1)).alias("_n")))
         keyed = counts
         for b in self.by:
             keyed = keyed.filter(F.col(b).isNotNull())
