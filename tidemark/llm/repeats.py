@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import SubstringHash, slices, text_bytes
+from tidemark.llm.text import SLICE_BYTES, SubstringHash, slices, text_bytes
 from tidemark.session import cut_lineage
 
 ANCHOR_BYTES = 32
@@ -164,6 +164,30 @@ def _covered(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.append(0, gap + 1)], starts[np.append(gap, len(starts) - 1)] + size
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text: shuffles move whole texts, and their own codec sees
+    rows of mixed columns."""
+    codec = pa.Codec("zstd", 1)
+    for part in slices(batches, "text"):
+        data, borders = text_bytes(part.column("text"))
+        packed = [codec.compress(data[a:b], asbytes=True) for a, b in zip(borders[:-1], borders[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("id"), part.column("uid"), pa.array(np.diff(borders)), pa.array(packed, pa.binary())],
+            names=["id", "uid", "size", "packed"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with ``text`` again, a few texts at a time."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        sizes, packed, start = batch.column("size").to_numpy(), batch.column("packed"), 0
+        part = np.cumsum(sizes) // SLICE_BYTES
+        for end in np.append(np.flatnonzero(np.diff(part)) + 1, batch.num_rows):
+            texts = [codec.decompress(packed[i].as_buffer(), int(sizes[i]), asbytes=True) if sizes[i] else b"" for i in range(start, end)]
+            yield batch.slice(start, end - start).append_column("text", pa.array(texts, pa.binary()))
+            start = int(end)
+
+
 def _cut_runs(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -183,7 +207,7 @@ def _cut_pieces(size: int):
     """The texts of the listed runs; for a crowded key one hash per window."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(_unpack(batches), "text"):
             data, borders = text_bytes(part.column("text"))
             hashed = None
             out = {k: [] for k in ("uid", "start", "key", "copies", "piece", "windows")}
@@ -236,7 +260,7 @@ def _shared_spans(size: int):
 
 def _drop_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    for part in slices(batches, "text"):
+    for part in slices(_unpack(batches), "text"):
         data, borders = text_bytes(part.column("text"))
         removed, kept = [], []
         for i, spans in enumerate(part.column("spans").to_pylist()):
@@ -268,6 +292,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     src = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     src = src.withColumn("uid", F.xxhash64("id", "text"))
+    id_type = src.schema["id"].dataType.simpleString()
+    packed = src.mapInArrow(_pack, f"id {id_type}, uid long, size long, packed binary")
     runs = cut_lineage(src.select("uid", "text").filter(F.octet_length("text") >= min_bytes).mapInArrow(
         _cut_runs(min_bytes), "uid long, start long, n long, key long, content long, loops boolean"))
 
@@ -281,7 +307,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     unclear = merged.join(keys, "key").select(
         "at.*", "key", "copies", (F.col("pieces") > max_pieces).alias("crowded"))
     listed = unclear.groupBy("uid").agg(F.collect_list(F.struct("start", "n", "key", "copies", "crowded")).alias("runs"))
-    pieces = cut_lineage(src.select("uid", "text").join(listed, "uid").mapInArrow(
+    pieces = cut_lineage(packed.filter(F.col("size") >= min_bytes).select("uid", "size", "packed").join(listed, "uid").mapInArrow(
         _cut_pieces(min_bytes), "uid long, start long, key long, copies long, piece binary, windows array<long>"))
     shared = (
         pieces.filter("piece is not null").select("uid", "start", "key", "piece")
@@ -296,8 +322,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     spans = whole.unionByName(shared).unionByName(counted).groupBy("uid").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
-    id_type = src.schema["id"].dataType.simpleString()
-    return src.join(spans, "uid", "left").select("id", "text", "spans").mapInArrow(
+    return packed.join(spans, "uid", "left").select("id", "size", "packed", "spans").mapInArrow(
         _drop_spans, f"id {id_type}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary",
     ).withColumnRenamed("id", id_col)
 
