@@ -87,6 +87,29 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], position: str, values: S
     return near.filter(F.col("_block") == own)
 
 
+def nearest_known(df: DataFrame, keys: Sequence[str], order_col: str, value: str) -> DataFrame:
+    """``df`` with the closest non-NULL ``value`` at or before each row, and at
+    or after it, in the order of ``order_col`` within its group: ``_last`` and
+    ``_next``. Rows with a NULL key are left out.
+
+    Each range partition looks within itself first; what it has to take from
+    others is one value per side, carried over on a table of its edges.
+    """
+    df = cut_lineage(df.repartitionByRange(*keys, order_col).withColumn("_part", F.spark_partition_id()))
+    group = [*keys, "_part"]
+    known = F.when(F.col(value).isNotNull(), F.struct(order_col, value))
+    edges = df.groupBy(*group).agg(F.min(known).alias("_first_in"), F.max(known).alias("_last_in"))
+    parts = Window.partitionBy(*keys).orderBy("_part")
+    edges = edges.select(
+        *group, F.last("_last_in", True).over(parts.rowsBetween(Window.unboundedPreceding, -1))[value].alias("_from_before"),
+        F.first("_first_in", True).over(parts.rowsBetween(1, Window.unboundedFollowing))[value].alias("_from_after"))
+    rows = Window.partitionBy(*group).orderBy(order_col)
+    last = F.last(value, True).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    following = F.first(value, True).over(rows.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return join_small(df, edges, group, "inner").withColumn("_last", F.coalesce(last, "_from_before")).withColumn(
+        "_next", F.coalesce(following, "_from_after")).drop("_part", "_from_before", "_from_after")
+
+
 def renumber(df: DataFrame, keys: Sequence[str], block: str, position: str, out: str) -> DataFrame:
     """Places ``out`` from 1 without gaps for rows left of a numbered table,
     whose ``block`` ascends with ``position``."""

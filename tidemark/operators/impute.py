@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.cumulative import nearest_known
 from tidemark.functions.stats import quantile_table
 from tidemark.functions.tables import HOT_KEY_ROWS, collect_small, join_small, lookup_join
 from tidemark.session import cut_lineage
@@ -183,32 +184,25 @@ def most_frequent(df: DataFrame, col: str) -> object | None:
     return None if row is None else row[col]
 
 
-def impute_nearest_group(
-    df: DataFrame, col: str, by: str, measure: str, max_groups: int = 10_000
-) -> DataFrame:
+def impute_nearest_group(df: DataFrame, col: str, by: str, measure: str) -> DataFrame:
     """Fill a NULL ``col`` with the category whose mean ``measure`` within the
     row's ``by`` group is closest to the row's own ``measure``; ties go to the
     lowest category. Rows without a known ``by`` or ``measure``, or without a
     candidate, keep NULL.
 
-    The (by, category) means form a small table; it is checked, collected
-    and inlined as a per-group array of candidates, so the fill needs no join.
+    The means and the distinct measures of the rows to fill stand in one order
+    per group, so the closest mean is the next one on either side.
     """
-    means = (
-        df.filter(F.col(col).isNotNull() & F.col(by).isNotNull() & F.col(measure).isNotNull())
-        .groupBy(by, col)
-        .agg(F.avg(measure).alias("_m"))
-    )
-    rows = collect_small(means, max_groups)
-    per_group: dict = {}
-    for r in rows:
-        per_group.setdefault(r[by], []).append((r[col], r["_m"]))
-    x = F.col(measure)
-    pick = F.lit(None).cast("string")
-    for g, cands in per_group.items():
-        arr = F.array(
-            *[F.struct(F.abs(x - F.lit(float(m))).alias("d"), F.lit(v).alias("v")) for v, m in cands]
-        )
-        pick = F.when(F.col(by) == F.lit(g), F.array_min(arr).getField("v")).otherwise(pick)
-    pick = F.when(x.isNotNull(), pick)
-    return df.withColumn(col, F.coalesce(F.col(col), pick))
+    x = F.col(measure).cast("double")
+    usable = F.col(by).isNotNull() & x.isNotNull()
+    known = df.filter(F.col(col).isNotNull() & usable).groupBy(F.col(by).alias("_by"), F.col(col).alias("_cat")).agg(F.avg(x).alias("_x"))
+    means = known.groupBy("_by", "_x").agg(F.min("_cat").alias("_cat"))
+    asked = df.filter(F.col(col).isNull() & usable).select(F.col(by).alias("_by"), x.alias("_x")).distinct()
+    points = means.unionByName(asked, allowMissingColumns=True).groupBy("_by", "_x").agg(F.max("_cat").alias("_cat"))
+    points = points.withColumn("_mean", F.when(F.col("_cat").isNotNull(), F.struct("_x", "_cat")))
+    side = lambda c: F.when(F.col(c).isNotNull(), F.struct(F.abs(F.col(c)["_x"] - F.col("_x")).alias("far"), F.col(c)["_cat"].alias("cat")))
+    found = nearest_known(points, ["_by"], "_x", "_mean").select("_by", "_x", F.least(side("_last"), side("_next"))["cat"].alias("_fill"))
+    need = df.filter(F.col(col).isNull())
+    filled = need.join(found, (need[by] == found["_by"]) & (need[measure].cast("double") == found["_x"]), "left")
+    return df.filter(F.col(col).isNotNull()).unionByName(
+        filled.withColumn(col, F.col("_fill")).select(*df.columns))
