@@ -692,6 +692,29 @@ def errors_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics.errors_by_value(scored, ["run_id", "split"], ["sex", "pclass", "embarked", "deck"])
 
 
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one scored run is really better than another, on passengers
+    that both held out."""
+    from tidemark.operators.compare import compare_runs as _compare
+    return _compare(base.model_scores(spark, data_dir))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Survival rates that the scores of test rows stand for, learned on
+    validation rows. Each run's function and its squared errors are saved in a
+    new folder under ``out_dir`` (default: the checkpoint folder)."""
+    from tidemark.operators import calibrate
+    from tidemark.session import checkpoint_dir
+    from tidemark.sources.sinks import fresh_folder, write_table
+    scores = base.model_scores(spark, data_dir)
+    models = calibrate.fit_calibrations(scores.filter(F.col("split") == "val"), "run_id")
+    found = calibrate.calibrate(scores.filter(F.col("split") == "test"), models, "run_id")
+    target = fresh_folder(out_dir or f"{checkpoint_dir(spark).rstrip('/')}/calibration")
+    calibrate.save_calibrations(models, f"{target}/functions")
+    write_table(calibrate.squared_errors(found, "run_id"), f"{target}/errors")
+    return found.select("score_id", "run_id", "score", "calibrated")
+
+
 def pending_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the pending passengers differ from the labelled manifest, per
     feature, before they are scored."""
