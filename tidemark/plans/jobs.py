@@ -730,11 +730,12 @@ def pending_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_arrivals(spark: SparkSession, data_dir: str, model_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Pending passengers read as a stream and scored with the saved staged
-    model in ``model_dir``; without one, the recipe runs and saves it first."""
+    model in ``model_dir``, or else one saved earlier for the same tables; if
+    there is none, the recipe runs and saves it first."""
     from tidemark.plans import staged
     from tidemark.session import checkpoint_dir
     from tidemark.sources.sinks import fresh_folder
     from tidemark.streaming import scoring
-    model_dir = model_dir or staged.run(spark, data_dir)[1]["folder"]
+    model_dir = model_dir or staged.saved_model(spark, data_dir) or staged.run(spark, data_dir)[1]["folder"]
     work_dir = work_dir or fresh_folder(f"{checkpoint_dir(spark).rstrip('/')}/arrivals")
     return scoring.score_arrivals(spark, f"{data_dir.rstrip('/')}/pending_manifest*.parquet", model_dir, work_dir)
