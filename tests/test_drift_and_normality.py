@@ -1,10 +1,12 @@
 """Drift against hand-worked shares, and W over more rows than p allows."""
 
+from statistics import NormalDist
+
 import numpy as np
 import pytest
 
 from tidemark.operators.drift import feature_drift
-from tidemark.operators.normality import normality_test, shapiro_wilk
+from tidemark.operators.normality import normal_quantile, normality_test, shapiro_wilk
 
 
 def test_drift_of_numbers_and_categories(spark):
@@ -30,3 +32,8 @@ def test_w_uses_every_row(spark):
         assert got[name]["n"] == 12_001 and got[name]["n_tested"] == 5000
         assert got[name]["w"] == pytest.approx(shapiro_wilk(values)[0], rel=1e-9)
         assert got[name]["not_normal"]
+
+
+def test_normal_quantiles_equal_the_standard_library():
+    p = np.concatenate([np.linspace(0.0005, 0.9995, 999), [1e-300, 1e-20, 1e-9, 0.075, 0.925, 1 - 1e-9]])
+    assert normal_quantile(p) == pytest.approx([NormalDist().inv_cdf(x) for x in p], rel=1e-12)

@@ -28,6 +28,31 @@ NEXT_WEIGHT = (0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633)
 RANKS_PER_ROW = 10_000
 
 
+#: Wichura's AS 241: numerators and denominators of the normal quantile near
+#: the middle and, by sqrt(-log p), in the tails and the far tails.
+MIDDLE = ((3.3871328727963666080, 133.14166789178437745, 1971.5909503065514427, 13731.693765509461125, 45921.953931549871457,
+           67265.770927008700853, 33430.575583588128105, 2509.0809287301226727),
+          (1.0, 42.313330701600911252, 687.18700749205790830, 5394.1960214247511077, 21213.794301586595867,
+           39307.895800092710610, 28729.085735721942674, 5226.4952788528545610))
+TAIL = ((1.42343711074968357734, 4.63033784615654529590, 5.76949722146069140550, 3.64784832476320460504, 1.27045825245236838258,
+         0.241780725177450611770, 0.0227238449892691845833, 7.74545014278341407640e-4),
+        (1.0, 2.05319162663775882187, 1.67638483018380384940, 0.689767334985100004550, 0.148103976427480074590,
+         0.0151986665636164571966, 5.47593808499534494600e-4, 1.05075007164441684324e-9))
+FAR_TAIL = ((6.65790464350110377720, 5.46378491116411436990, 1.78482653991729133580, 0.296560571828504891230,
+             0.0265321895265761230930, 0.00124266094738807843860, 2.71155556874348757815e-5, 2.01033439929228813265e-7),
+            (1.0, 0.599832206555887937690, 0.136929880922735805310, 0.0148753612908506148525, 7.86869131145613259100e-4,
+             1.84631831751005468180e-5, 1.42151175831644588870e-7, 2.04426310338993978564e-15))
+
+
+def normal_quantile(p: np.ndarray) -> np.ndarray:
+    """The standard normal quantile of chances strictly between 0 and 1."""
+    q = p - 0.5
+    ratio = lambda parts, x: _poly(parts[0], x) / _poly(parts[1], x)
+    r = np.sqrt(-np.log(np.minimum(p, 1 - p)))
+    outer = np.where(r <= 5, ratio(TAIL, r - 1.6), ratio(FAR_TAIL, r - 5))
+    return np.where(np.abs(q) <= 0.425, q * ratio(MIDDLE, 0.180625 - q * q), np.sign(q) * outer)
+
+
 def _poly(coefs, x):
     return sum(c * x ** i for i, c in enumerate(coefs))
 
@@ -38,7 +63,7 @@ def shapiro_wilk(values: np.ndarray) -> tuple[float, float]:
     n = len(x)
     if n < 3 or x[-1] == x[0]:
         return float("nan"), float("nan")
-    m = np.array([_STD.inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)])
+    m = normal_quantile((np.arange(1, n + 1) - 0.375) / (n + 0.25))
     mm = float(m @ m)
     c = m / math.sqrt(mm)
     u = 1.0 / math.sqrt(n)
@@ -83,7 +108,7 @@ def _normal_scores(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in frames:
         total, squares = [], []
         for lo, hi, n in zip(pdf["lo"], pdf["hi"], pdf["n"], strict=True):
-            m = np.array([_STD.inv_cdf((i - 0.375) / (n + 0.25)) for i in range(lo, hi + 1)])
+            m = normal_quantile((np.arange(lo, hi + 1) - 0.375) / (n + 0.25))
             total.append(m.sum())
             squares.append(m @ m)
         yield pdf.assign(m=total, mm=squares)
