@@ -45,6 +45,8 @@ def slices(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: int = SL
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
+    # later tasks run in the same worker: hand back what Arrow keeps for reuse
+    pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=2)
