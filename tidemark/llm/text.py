@@ -8,6 +8,7 @@ size forms a slice of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
@@ -35,6 +36,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[borders[0] : borders[-1]], borders - borders[0]
 
 
+def _release_memory() -> None:
+    """Hand back freed memory that Arrow and the C library keep for reuse:
+    later tasks run in the same worker process."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU C library only
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``max_bytes`` of text each."""
     for batch in batches:
@@ -45,8 +55,7 @@ def slices(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: int = SL
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
-    # later tasks run in the same worker: hand back what Arrow keeps for reuse
-    pa.default_memory_pool().release_unused()
+    _release_memory()
 
 
 @lru_cache(maxsize=2)
