@@ -170,7 +170,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     src = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = _BIN.format(id=src.schema["id"].dataType.simpleString())
     full = int(capacity * FULL_SHARE)
-    bins = cut_lineage(src.mapInArrow(_pieces(tokenizer_path, capacity), schema).mapInArrow(_pack(capacity), schema))
+    pieces, pack = _pieces(tokenizer_path, capacity), _pack(capacity)
+    # one step for both, as each mapInArrow keeps a worker process of its own per task
+    bins = cut_lineage(src.mapInArrow(lambda batches: pack(pieces(batches)), schema))
     done, rest = [bins.filter(F.col("fill") >= full)], bins.filter(F.col("fill") < full)
     left = rest.count()
     while left:
