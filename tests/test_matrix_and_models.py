@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.products import cross_products
+from tidemark.operators.forest import forest_scores, train_forest
 from tidemark.operators.select import boruta, correlation_prune, redundant_pairs, variance_threshold
-from tidemark.operators.train import class_weights, forest_scores, train_forest
+from tidemark.operators.train import class_weights
 from tidemark.sources.tables import SchemaMismatch, load_table
 
 
