@@ -40,7 +40,7 @@ def made_up(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", ["remaining_nulls_by_split"])
+@pytest.mark.parametrize("name", ["remaining_nulls_by_split", "adasyn_oversample"])
 def test_rows_are_prepared_once(spark, made_up, name):
     """The result comes from prepared rows, not from the raw table again."""
     found = getattr(jobs, name)(spark, made_up)
