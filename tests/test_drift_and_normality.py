@@ -4,9 +4,12 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tidemark.functions.cumulative import hash_rank
 from tidemark.operators.drift import feature_drift
-from tidemark.operators.normality import normal_quantile, normality_test, shapiro_wilk
+from tidemark.operators.normality import _lowest_hashes, normal_quantile, normality_test, shapiro_wilk
+from tidemark.session import store_rows
 
 
 def test_drift_of_numbers_and_categories(spark):
@@ -37,3 +40,18 @@ def test_w_uses_every_row(spark):
 def test_normal_quantiles_equal_the_standard_library():
     p = np.concatenate([np.linspace(0.0005, 0.9995, 999), [1e-300, 1e-20, 1e-9, 0.075, 0.925, 1 - 1e-9]])
     assert normal_quantile(p) == pytest.approx([NormalDist().inv_cdf(x) for x in p], rel=1e-12)
+
+
+def test_only_rows_near_the_sample_are_ranked(spark):
+    df = spark.range(20_000).select("id", F.when(F.col("id") % 4 == 0, F.col("id")).alias("x"), F.lit(1.0).alias("y"))
+    few = _lowest_hashes(df, ["x", "y"], "id", 100, 42)
+    drawn = lambda rows: {r["id"] for r in hash_rank(rows.filter("x is not null"), [], "id", 42, "shapiro").filter("rank <= 100").collect()}
+    assert few.count() < 2000
+    assert drawn(few) == drawn(df)
+
+
+def test_stored_rows_are_the_same_rows(spark):
+    df = spark.createDataFrame([(1, "a", [1.0, None]), (None, None, None), (1, "a", [1.0, None])], "`a, b` long, c string, d array<double>")
+    kept = store_rows(df)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, df.collect()))
+    assert [(f.name, f.dataType) for f in kept.schema] == [(f.name, f.dataType) for f in df.schema]

@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.cumulative import hash_rank, running_totals
+from tidemark.functions.hashing import HASH_BITS, hash60
 
 _STD = NormalDist()
 #: Corrections to the weights of the two outermost values, by powers of 1/sqrt(n).
@@ -54,7 +56,10 @@ def normal_quantile(p: np.ndarray) -> np.ndarray:
 
 
 def _poly(coefs, x):
-    return sum(c * x ** i for i, c in enumerate(coefs))
+    total = 0.0
+    for c in reversed(coefs):
+        total = total * x + c
+    return total
 
 
 def shapiro_wilk(values: np.ndarray) -> tuple[float, float]:
@@ -141,16 +146,27 @@ def shapiro_w(long: DataFrame) -> DataFrame:
     return sums.select("feature", "n", F.when((n > 5) & (F.col("outer") > 0), F.least(w, F.lit(1.0))).alias("w"))
 
 
+def _lowest_hashes(df: DataFrame, cols: Sequence[str], id_col: str, most: int, seed: int) -> DataFrame:
+    """The rows of ``df`` with the lowest hashes, so many that they hold the
+    ``most`` first values of every column: only these need ranks."""
+    bucket = F.shiftrightunsigned(hash60(seed, "shapiro", F.col(id_col)), HASH_BITS - 16)
+    sizes = df.groupBy(bucket.alias("_b")).agg(*[F.count(F.col(c).cast("double")).alias(f"n{i}") for i, c in enumerate(cols)])
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)  # a row per bucket
+    short = [F.coalesce(F.sum(f"n{i}").over(before), F.lit(0)) < most for i in range(len(cols))]
+    last = sizes.select("_b", reduce(Column.__or__, short).alias("short")).filter("short").agg(F.max("_b")).first()[0]
+    return df.filter(bucket <= F.lit(last))
+
+
 def normality_test(df: DataFrame, cols: Sequence[str], id_col: str, alpha: float = 0.05,
                    max_n: int = 5000, seed: int = 42) -> DataFrame:
     """Per column: non-null count, W over all values, the size of the sample
     that gives p, p and whether p <= alpha (not normal)."""
-    long = df.select(
+    long = lambda rows: rows.select(
         F.col(id_col),
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in cols])).alias("_p"),
     ).select(id_col, "_p.feature", "_p.x").filter(F.col("x").isNotNull())
-    whole = shapiro_w(long.select("feature", "x"))
-    sample = hash_rank(long, ["feature"], id_col, seed, "shapiro", rank_col="_rk").filter(F.col("_rk") <= max_n)
+    whole = shapiro_w(long(df).select("feature", "x"))
+    sample = hash_rank(long(_lowest_hashes(df, cols, id_col, max_n, seed)), ["feature"], id_col, seed, "shapiro", rank_col="_rk").filter(F.col("_rk") <= max_n)
 
     def test(pdf: pd.DataFrame) -> pd.DataFrame:
         w, p = shapiro_wilk(pdf["x"].to_numpy())
