@@ -2,10 +2,10 @@
 
 import pytest
 
-from tidemark.plans import base
+from tidemark.plans import base, recipe
 
 
-@pytest.mark.parametrize("prepare", [base.nine_features_of_manifest])
+@pytest.mark.parametrize("prepare", [base.nine_features_of_manifest, recipe.derived_rows])
 def test_manifest_is_deduplicated_once(spark, small_dir, monkeypatch, prepare):
     load, seen = base.manifest, spark.sparkContext.accumulator(0)
 
